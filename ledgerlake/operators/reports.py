@@ -39,8 +39,13 @@ def statement_type(name: str, allowed: tuple = TABLE_TYPES) -> str:
 
 
 def name_matches(name: Column, fragment: Column) -> Column:
-    """SQL LIKE '%' + fragment + '%': case-sensitive, '%' and '_' are wildcards, no escape."""
-    return name.like(F.concat(F.lit("%"), fragment, F.lit("%")))
+    """SQL LIKE '%' + fragment + '%': case-sensitive, '%' and '_' are wildcards, no escape.
+
+    Spark's LIKE treats a backslash as an escape, so backslashes in the
+    fragment are doubled to keep them literal.
+    """
+    literal = F.replace(fragment, F.lit("\\"), F.lit("\\\\"))
+    return F.like(name, F.concat(F.lit("%"), literal, F.lit("%")))
 
 
 def fetch_statement(main: DataFrame, facts: DataFrame, year: int, quarter: int, statement: str) -> DataFrame:
@@ -61,9 +66,13 @@ def search_company(main: DataFrame, dataset: str, fragment: str | None) -> DataF
             .select(*MAIN_COLUMNS))
 
 
-def _single_filing_id(main: DataFrame, dataset: str, fragment: str) -> Column:
-    """Scalar subquery: the one matching filing's id; more than one match fails at run time."""
-    return search_company(main, dataset, fragment).select("main_id").scalar()
+def _single_filing(main: DataFrame, dataset: str, fragment: str) -> Column:
+    """Scalar subquery: the one matching filing's ``adsh``; more than one match fails at run time.
+
+    ``main`` needs only ``dataset``, ``adsh`` and ``name``, so filing headers serve as well.
+    """
+    matched = main.where((F.col("dataset") == dataset) & name_matches(F.col("name"), F.lit(fragment)))
+    return matched.select("adsh").scalar()
 
 
 def company_facts(main: DataFrame, facts: DataFrame, dataset: str, fragment: str, statement: str) -> DataFrame:
@@ -73,7 +82,7 @@ def company_facts(main: DataFrame, facts: DataFrame, dataset: str, fragment: str
     """
     kind = statement_type(statement, STATEMENTS)
     picked = facts.where((F.col("dataset") == dataset) & (F.col("statement") == kind))
-    picked = picked.where(F.col("main_id") == _single_filing_id(main, dataset, fragment))
+    picked = picked.where(F.col("adsh") == _single_filing(main, dataset, fragment))
     return statement_view(picked, kind).drop("adsh")
 
 
@@ -82,30 +91,31 @@ def company_concept_totals(main: DataFrame, facts: DataFrame, year: int, quarter
     """Total of one company's statement items per concept for one quarterly dataset.
 
     Units and dates are mixed as the original report does; ``unit`` narrows
-    the total to one unit.
+    the total to one unit.  ``facts`` needs ``dataset``, ``adsh``,
+    ``statement``, ``concept`` and the value column, so line items serve too.
     """
     dataset = dataset_name(year, quarter)
     kind = statement_type(statement, STATEMENTS)
     picked = facts.where((F.col("dataset") == dataset) & (F.col("statement") == kind))
     if unit is not None:
         picked = picked.where(F.col("unit") == unit)
-    picked = picked.where(F.col("main_id") == _single_filing_id(main, dataset, fragment))
-    return picked.groupBy("concept").agg(F.sum(value_col).alias("total_value"))
+    picked = picked.where(F.col("adsh") == _single_filing(main, dataset, fragment))
+    return picked.groupBy("concept").agg(F.sum(F.col(value_col).cast("double")).alias("total_value"))
 
 
 def sum_by_concept(facts: DataFrame) -> DataFrame:
     """Total and count of item values per dataset, statement and concept."""
     return facts.groupBy("dataset", "statement", "concept").agg(
-        F.sum("value").cast("double").alias("total_value"), F.count(F.lit(1)).alias("item_count"))
+        F.sum(F.col("value").cast("double")).alias("total_value"), F.count(F.lit(1)).alias("item_count"))
 
 
 def company_totals_all_datasets(main: DataFrame, facts: DataFrame, fragment: str, statement: str) -> DataFrame:
     """One company's concept totals for a statement in every dataset; all matches count."""
     kind = statement_type(statement, STATEMENTS)
-    matched = main.where(name_matches(F.col("name"), F.lit(fragment))).select("dataset", "main_id")
-    picked = facts.where(F.col("statement") == kind).join(matched, ["dataset", "main_id"], "left_semi")
+    matched = main.where(name_matches(F.col("name"), F.lit(fragment))).select("dataset", "adsh")
+    picked = facts.where(F.col("statement") == kind).join(matched, ["dataset", "adsh"], "left_semi")
     return picked.groupBy("dataset", "concept").agg(
-        F.sum("value").alias("total_value"), F.countDistinct("main_id").alias("filings"))
+        F.sum(F.col("value").cast("double")).alias("total_value"), F.countDistinct("adsh").alias("filings"))
 
 
 def preview(main: DataFrame, dataset: str, n: int = 5) -> DataFrame:
@@ -142,11 +152,11 @@ def answer_report_requests(requests: DataFrame, main: DataFrame, facts: DataFram
         F.coalesce(valid, F.lit(False)).alias("valid"))
 
     fragments = req.where("valid").select("dataset", "company").distinct()
-    names = main.groupBy("dataset", "name").agg(F.count(F.lit(1)).alias("n"), F.min("main_id").alias("main_id"))
+    names = main.groupBy("dataset", "name").agg(F.count(F.lit(1)).alias("n"), F.min("adsh").alias("adsh"))
     pairs = fragments.join(names, (fragments.dataset == names.dataset)
                            & name_matches(names.name, fragments.company), "inner")
     matches = pairs.groupBy(fragments.dataset, fragments.company).agg(
-        F.sum("n").alias("filings"), F.min("main_id").alias("main_id"))
+        F.sum("n").alias("filings"), F.min("adsh").alias("adsh"))
 
     resolved = req.join(matches, ["dataset", "company"], "left")
     status = (F.when(~F.col("valid"), "invalid")
@@ -154,12 +164,13 @@ def answer_report_requests(requests: DataFrame, main: DataFrame, facts: DataFram
               .when(F.col("filings") > 1, "ambiguous"))
     resolved = resolved.withColumn("status", status)
 
-    wanted = resolved.where(F.col("status").isNull()).select("dataset", "main_id", F.col("kind").alias("statement"))
-    picked = facts.join(wanted.distinct(), ["dataset", "main_id", "statement"], "left_semi")
-    totals = picked.groupBy("dataset", "main_id", "statement", "concept").agg(F.sum("value").alias("total_value"))
+    wanted = resolved.where(F.col("status").isNull()).select("dataset", "adsh", F.col("kind").alias("statement"))
+    picked = facts.join(wanted.distinct(), ["dataset", "adsh", "statement"], "left_semi")
+    totals = picked.groupBy("dataset", "adsh", "statement", "concept").agg(
+        F.sum(F.col("value").cast("double")).alias("total_value"))
 
     answered = resolved.where(F.col("status").isNull()).join(
-        totals.withColumnRenamed("statement", "kind"), ["dataset", "main_id", "kind"], "left")
+        totals.withColumnRenamed("statement", "kind"), ["dataset", "adsh", "kind"], "left")
     answered = answered.select("request_id", F.when(F.col("concept").isNull(), "empty").otherwise("ok").alias("status"),
                                "concept", "total_value")
     refused = resolved.where(F.col("status").isNotNull()).select(
