@@ -57,6 +57,9 @@ class Conversion:
     def serialized(self) -> DataFrame:
         return docs.serialize_documents(self.documents)
 
+    def serialize_documents_of(self, documents: DataFrame) -> DataFrame:
+        return docs.serialize_documents(documents)
+
     def conversion_stats(self) -> DataFrame:
         return stats.conversion_stats(self.documents, facts.numeric_fact_counts(self.raw.num_facts),
                                       self.serialized)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlake.session import checkpoint_dir
@@ -21,18 +20,6 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _filesystem(root: str):
-    from pyarrow import fs
-
-    if "://" in root and not root.startswith("file://"):
-        return fs.FileSystem.from_uri(root)
-    return fs.LocalFileSystem(), root.replace("file://", "", 1) if root.startswith("file://") else root
-
-
-def _safe_name(part: str) -> bool:
-    return bool(part) and part not in (".", "..") and "/" not in part and "\\" not in part
-
-
 def write_document_files(serialized: DataFrame, root: str) -> DataFrame:
     """Write each document's JSON text to ``<root>/<dataset>/<adsh>.json`` from the executors.
 
@@ -40,16 +27,30 @@ def write_document_files(serialized: DataFrame, root: str) -> DataFrame:
     idempotent (same name, same bytes), so a retried task is harmless.  Names
     that would escape the folder are refused.  Files of filings no longer
     produced are not removed; write a rebuilt drop to a fresh root to replace it.
+    The batch function is self-contained so executors need not import this package.
     """
     root = root.rstrip("/")
 
     def write(batches):
-        filesystem, base = _filesystem(root)
+        from urllib.parse import urlparse
+
+        import pandas
+        from pyarrow import fs
+
+        parsed = urlparse(root)
+        if parsed.scheme in ("", "file"):
+            filesystem, base = fs.LocalFileSystem(), parsed.path if parsed.scheme else root
+        else:
+            filesystem, base = fs.FileSystem.from_uri(root)
+
+        def safe(part):
+            return bool(part) and part not in (".", "..") and "/" not in part and "\\" not in part
+
         made = set()
         for pdf in batches:
             out = []
             for dataset, adsh, text in zip(pdf["dataset"], pdf["adsh"], pdf["json"]):
-                if not (_safe_name(dataset) and _safe_name(adsh)):
+                if not (safe(dataset) and safe(adsh)):
                     raise ValueError(f"unsafe document name {dataset!r}/{adsh!r}")
                 folder = f"{base}/{dataset}"
                 if folder not in made:
@@ -59,7 +60,7 @@ def write_document_files(serialized: DataFrame, root: str) -> DataFrame:
                 with filesystem.open_output_stream(f"{folder}/{adsh}.json") as stream:
                     stream.write(data)
                 out.append((dataset, adsh, f"{root}/{dataset}/{adsh}.json", len(data)))
-            yield pd.DataFrame(out, columns=["dataset", "adsh", "path", "bytes"])
+            yield pandas.DataFrame(out, columns=["dataset", "adsh", "path", "bytes"])
 
     return serialized.select("dataset", "adsh", "json").mapInPandas(
         write, "dataset string, adsh string, path string, bytes long")
