@@ -93,6 +93,7 @@ def company_concept_totals(main: DataFrame, facts: DataFrame, year: int, quarter
     Units and dates are mixed as the original report does; ``unit`` narrows
     the total to one unit.  ``facts`` needs ``dataset``, ``adsh``,
     ``statement``, ``concept`` and the value column, so line items serve too.
+    Decimal values (exact conversion) are totalled as decimal(38,4), others as double.
     """
     dataset = dataset_name(year, quarter)
     kind = statement_type(statement, STATEMENTS)
@@ -100,7 +101,9 @@ def company_concept_totals(main: DataFrame, facts: DataFrame, year: int, quarter
     if unit is not None:
         picked = picked.where(F.col("unit") == unit)
     picked = picked.where(F.col("adsh") == _single_filing(main, dataset, fragment))
-    return picked.groupBy("concept").agg(F.sum(F.col(value_col).cast("double")).alias("total_value"))
+    exact = dict(facts.dtypes)[value_col].startswith("decimal")
+    total = F.sum(value_col).cast("decimal(38,4)") if exact else F.sum(F.col(value_col).cast("double"))
+    return picked.groupBy("concept").agg(total.alias("total_value"))
 
 
 def sum_by_concept(facts: DataFrame) -> DataFrame:
