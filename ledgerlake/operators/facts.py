@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerlake.functions.numbers import exact_number, numeric_text, whole_number
-from ledgerlake.functions.text import display_label, statement_code
+from ledgerlake.functions.text import (display_label, legacy_display_lines, legacy_missing_as_nan,
+                                      statement_code)
 from ledgerlake.options import DEFAULT, ConvertOptions
 
 PLACEMENT_KEY = ["dataset", "adsh", "tag"]
@@ -39,6 +40,12 @@ def exact_fact_values(num_facts: DataFrame) -> DataFrame:
             .where(F.col("value_exact").isNotNull()))
 
 
+def legacy_tag_labels(tag_docs: DataFrame) -> DataFrame:
+    """Definition text per ``(dataset, tag)`` as the original converter's display formatting printed it."""
+    grouped = tag_docs.groupBy("dataset", "tag").agg(F.array_sort(F.collect_list(F.struct("line_no", "doc"))).alias("d"))
+    return grouped.select("dataset", "tag", legacy_display_lines(F.transform("d", lambda e: e["doc"])).alias("label"))
+
+
 def tag_labels(tag_docs: DataFrame) -> DataFrame:
     """Definition text per ``(dataset, tag)``: non-NULL docs in line order joined by newlines."""
     docs = F.collect_list(F.when(F.col("doc").isNotNull(), F.struct("line_no", "doc")))
@@ -98,8 +105,13 @@ def statement_placements(presentations: DataFrame, accepted: DataFrame, tag_docs
                   .select(*PLACEMENT_KEY, "statement", display_label(F.col("first.plabel")).alias("info")))
     placed = placed.where(F.col("statement").isNotNull())
     placed = placed.join(accepted.select("dataset", "adsh"), ["dataset", "adsh"], "left_semi")
-    return (placed.join(tag_labels(tag_docs), ["dataset", "tag"], "left")
-            .select(*PLACEMENT_KEY, "statement", "info", "label"))
+    if not options.legacy_text:
+        return (placed.join(tag_labels(tag_docs), ["dataset", "tag"], "left")
+                .select(*PLACEMENT_KEY, "statement", "info", "label"))
+    info = legacy_display_lines(F.array("info"))
+    label = F.coalesce(F.col("label"), F.lit("Series([], )"))
+    return (placed.join(legacy_tag_labels(tag_docs), ["dataset", "tag"], "left")
+            .select(*PLACEMENT_KEY, "statement", info.alias("info"), label.alias("label")))
 
 
 def line_items(num_facts: DataFrame, presentations: DataFrame, tag_docs: DataFrame,
@@ -114,8 +126,9 @@ def line_items(num_facts: DataFrame, presentations: DataFrame, tag_docs: DataFra
     value_col = "value_exact" if options.exact_values else "value_long"
     placements = statement_placements(presentations, accepted, tag_docs, options)
     items = facts.join(placements, PLACEMENT_KEY, "inner")
+    unit = legacy_missing_as_nan(F.col("uom")) if options.legacy_text else F.col("uom")
     return items.select("line_no", "dataset", "adsh", "statement", F.col("tag").alias("concept"), "info",
-                        "label", F.col("uom").alias("unit"), F.col(value_col).alias("value"))
+                        "label", unit.alias("unit"), F.col(value_col).alias("value"))
 
 
 def dropped_facts(num_facts: DataFrame, presentations: DataFrame, accepted: DataFrame,

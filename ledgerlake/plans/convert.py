@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from ledgerlake.operators import documents as docs
+from ledgerlake.functions.text import legacy_missing_as_nan
 from ledgerlake.operators import facts, filings, stats
 from ledgerlake.options import DEFAULT, ConvertOptions
 from ledgerlake.sources.tables import RawTables
@@ -51,7 +52,11 @@ class Conversion:
 
     @cached_property
     def documents(self) -> DataFrame:
-        return docs.filing_documents(self.headers, self.nested)
+        headers = self.headers
+        if self.options.legacy_text:
+            for name in ("name", "country", "city"):
+                headers = headers.withColumn(name, legacy_missing_as_nan(F.col(name)))
+        return docs.filing_documents(headers, self.nested)
 
     @cached_property
     def serialized(self) -> DataFrame:

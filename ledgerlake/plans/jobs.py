@@ -54,17 +54,26 @@ def backfill_datasets(spark: SparkSession, folder: str) -> DataFrame:
     return backfill_job(read_raw_tables(spark, folder), fresh_folder(spark, "backfill"))
 
 
-def load_landing(files: DataFrame, out_root: str) -> DataFrame:
+def load_landing(files: DataFrame, out_root: str, datasets: list[str] | None = None) -> DataFrame:
     """Load current, loadable documents into ``landing/`` and set aside the rest in ``quarantine/``.
 
-    Each loaded dataset's landing partition is replaced as a whole.
+    Both are partitioned by dataset.  Without ``datasets`` every loaded dataset
+    is replaced; with it, exactly those datasets are replaced as a whole (also
+    when none of their files loads) and only their rows are returned.
     """
     spark = files.sparkSession
     current = docsrc.current_versions(files)
     landing = warehouse.landing_from_documents(docsrc.parse_documents(current))
-    write_partitioned(landing, f"{out_root}/landing", ["dataset"])
-    docsrc.quarantine_documents(files).write.mode("overwrite").parquet(f"{out_root}/quarantine")
-    return spark.read.parquet(f"{out_root}/landing").select(*LANDING_COLUMNS)
+    quarantine = docsrc.quarantine_documents(files).withColumn(
+        "dataset", F.coalesce(F.element_at(F.split("path", "/"), -2), F.lit("")))
+    if datasets is None:
+        write_partitioned(landing, f"{out_root}/landing", ["dataset"])
+        write_partitioned(quarantine, f"{out_root}/quarantine", ["dataset"])
+    else:
+        replace_partitions(landing, f"{out_root}/landing", ["dataset"], datasets)
+        replace_partitions(quarantine, f"{out_root}/quarantine", ["dataset"], datasets)
+    stored = spark.read.parquet(f"{out_root}/landing").select(*LANDING_COLUMNS)
+    return stored if datasets is None else stored.where(F.col("dataset").isin(datasets))
 
 
 def load_landing_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,6 +71,11 @@ def line_items_per_statement(spark: SparkSession, folder: str) -> DataFrame:
     return _conversion(spark, folder, ConvertOptions(presentation="per_statement")).items
 
 
+def legacy_label_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Line items with definitions and display labels rendered as the original display formatting did."""
+    return _conversion(spark, folder, ConvertOptions(legacy_text=True)).items
+
+
 def dropped_facts(spark: SparkSession, folder: str) -> DataFrame:
     return _conversion(spark, folder).dropped
 

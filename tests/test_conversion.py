@@ -154,3 +154,14 @@ def test_per_partition_invariance(spark, golden):
     spread = golden.__class__(*(df.repartition(7) for df in (golden.submissions, golden.num_facts,
                                                            golden.presentations, golden.tag_docs, golden.tickers)))
     assert sorted(map(tuple, convert(spread).items.collect())) == one
+
+
+def test_legacy_text_rendering(golden):
+    conv = convert(golden, ConvertOptions(legacy_text=True))
+    items = {(r.concept, r.value): r for r in conv.items.collect()}
+    assert items[("Assets", 100)].label == "Everything the company owns or controls on the ..."
+    assert items[("Capex", -12)].label == "    Cash paid\nCash paid out"
+    assert items[("Other", 0)].label == "Series([], )"
+    assert items[("Assets", 100)].info == "Total 'assets'"
+    f2 = [r for r in conv.documents.collect() if r.adsh == "f2"][0]
+    assert (f2.city, f2.country) == ("nan", "nan")
