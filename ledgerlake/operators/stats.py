@@ -18,8 +18,11 @@ def conversion_stats(documents: DataFrame, numeric_counts: DataFrame, serialized
         "bs_items", "cf_items", "ic_items", "json_kib")
 
 
-def dataset_summary(submissions: DataFrame, classified: DataFrame, items: DataFrame) -> DataFrame:
-    """Per dataset: lines and filings read, filings written and rejected by reason, items kept."""
+def dataset_summary(submissions: DataFrame, classified: DataFrame, item_counts: DataFrame) -> DataFrame:
+    """Per dataset: lines and filings read, filings written and rejected by reason, items kept.
+
+    ``item_counts`` holds ``(dataset, items)``.
+    """
     lines = submissions.groupBy("dataset").agg(F.count(F.lit(1)).alias("lines_read"))
     filings = classified.groupBy("dataset").agg(
         F.count(F.lit(1)).alias("filings_read"),
@@ -27,8 +30,7 @@ def dataset_summary(submissions: DataFrame, classified: DataFrame, items: DataFr
         F.count_if(F.col("reason") == "period").alias("rejected_period"),
         F.count_if(F.col("reason") == "fiscal_period").alias("rejected_fiscal_period"),
         F.count_if(F.col("reason") == "ticker").alias("rejected_ticker"))
-    kept = items.groupBy("dataset").agg(F.count(F.lit(1)).alias("items"))
-    out = lines.join(filings, "dataset", "inner").join(kept, "dataset", "left")
+    out = lines.join(filings, "dataset", "inner").join(item_counts.select("dataset", "items"), "dataset", "left")
     return out.select("dataset", "lines_read", "filings_read", "written", "rejected_period",
                       "rejected_fiscal_period", "rejected_ticker",
                       F.coalesce("items", F.lit(0)).cast("long").alias("items"))

@@ -70,7 +70,8 @@ class Conversion:
                                       self.serialized)
 
     def dataset_summary(self) -> DataFrame:
-        return stats.dataset_summary(self.raw.submissions, self.classified, self.items)
+        counts = self.items.groupBy("dataset").agg(F.count(F.lit(1)).alias("items"))
+        return stats.dataset_summary(self.raw.submissions, self.classified, counts)
 
 
 def convert(raw: RawTables, options: ConvertOptions = DEFAULT, dataset: str | None = None) -> Conversion:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerlake.operators import checks, warehouse
+from ledgerlake.operators import checks, stats, warehouse
 from ledgerlake.operators.documents import DOCUMENT_COLUMNS
 from ledgerlake.options import DEFAULT, ConvertOptions
 from ledgerlake.plans.convert import Conversion, convert
@@ -36,7 +36,10 @@ def export_conversion(conv: Conversion, out_root: str, json_files: bool = True)
         manifest = write_document_files(conv.serialize_documents_of(written), f"{out_root}/exportFiles")
         manifest.write.mode("overwrite").parquet(f"{out_root}/export_manifest")
     write_partitioned(conv.rejected, f"{out_root}/rejected", ["dataset"])
-    conv.dataset_summary().write.mode("overwrite").parquet(f"{out_root}/dataset_summary")
+    # Items kept are counted from the written documents, not by converting again.
+    kept = written.groupBy("dataset").agg(F.sum(F.size("bs") + F.size("cf") + F.size("ic")).cast("long").alias("items"))
+    summary = stats.dataset_summary(conv.raw.submissions, conv.classified, kept)
+    summary.write.mode("overwrite").parquet(f"{out_root}/dataset_summary")
     return written
 
 

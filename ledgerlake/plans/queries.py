@@ -23,9 +23,13 @@ def _conversion(spark: SparkSession, folder: str, options: ConvertOptions = DEFA
     return convert(read_raw_tables(spark, folder), options, dataset)
 
 
-def statement_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """``(main, facts)`` built from the raw tables of every dataset."""
-    conv = _conversion(spark, folder)
+def statement_tables(spark: SparkSession, folder: str, dataset: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(main, facts)`` built from the raw tables of every dataset, or of one.
+
+    Ids are numbered within a dataset, so restricting the inputs to one dataset
+    before numbering gives that dataset's rows unchanged.
+    """
+    conv = _conversion(spark, folder, dataset=dataset)
     return warehouse.statement_tables_from_items(conv.items, conv.headers)
 
 
@@ -193,17 +197,17 @@ def sum_by_concept(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_statement(spark: SparkSession, folder: str, year: int, quarter: int, statement: str) -> DataFrame:
-    main, fact_table = statement_tables(spark, folder)
+    main, fact_table = statement_tables(spark, folder, reports.dataset_name(year, quarter))
     return reports.fetch_statement(main, fact_table, year, quarter, statement)
 
 
 def search_company(spark: SparkSession, folder: str, dataset: str, fragment: str) -> DataFrame:
-    main, _ = statement_tables(spark, folder)
+    main, _ = statement_tables(spark, folder, dataset)
     return reports.search_company(main, dataset, fragment)
 
 
 def company_facts(spark: SparkSession, folder: str, dataset: str, fragment: str, statement: str) -> DataFrame:
-    main, fact_table = statement_tables(spark, folder)
+    main, fact_table = statement_tables(spark, folder, dataset)
     return reports.company_facts(main, fact_table, dataset, fragment, statement)
 
 
@@ -234,7 +238,7 @@ def company_totals_all_datasets(spark: SparkSession, folder: str, fragment: str,
 
 
 def preview(spark: SparkSession, folder: str, dataset: str, n: int = 5) -> DataFrame:
-    main, _ = statement_tables(spark, folder)
+    main, _ = statement_tables(spark, folder, dataset)
     return reports.preview(main, dataset, n)
 
 
