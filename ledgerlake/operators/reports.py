@@ -132,16 +132,19 @@ def json_records(table: DataFrame, key_cols: list[str]) -> DataFrame:
     return table.select(*key_cols, record.alias("record"))
 
 
-def answer_report_requests(requests: DataFrame, main: DataFrame, facts: DataFrame) -> DataFrame:
+def answer_report_requests(requests: DataFrame, main: DataFrame, facts: DataFrame,
+                           match_buckets: int = 16) -> DataFrame:
     """Answer every logged company question in one job.
 
     status per request: ``invalid`` (bad year, quarter, company or statement
     type), ``no_match``, ``ambiguous`` (several filings), ``empty`` (the filing
     has no items of that statement) or ``ok`` with one row per concept.
 
-    Company matching compares each dataset's distinct request fragments with
-    its distinct company names (a LIKE test cannot use a hash key); the items
-    are then totalled only for the requested filings.
+    A LIKE test cannot use a hash key, so company matching compares each
+    dataset's distinct request fragments with its distinct company names.  To
+    keep a large dataset from meeting in one task, fragments are spread over
+    ``match_buckets`` buckets and the (distinct, per-dataset) names are copied
+    to each bucket.  The items are then totalled only for the requested filings.
     """
     raw_type = F.col("statement_type")
     lowered = F.lower(F.trim(raw_type))
@@ -154,12 +157,16 @@ def answer_report_requests(requests: DataFrame, main: DataFrame, facts: DataFram
         F.concat(F.col("fiscal_year").cast("string"), F.lit("q"), F.col("quarter").cast("string")).alias("dataset"),
         F.coalesce(valid, F.lit(False)).alias("valid"))
 
-    fragments = req.where("valid").select("dataset", "company").distinct()
-    names = main.groupBy("dataset", "name").agg(F.count(F.lit(1)).alias("n"), F.min("adsh").alias("adsh"))
-    pairs = fragments.join(names, (fragments.dataset == names.dataset)
-                           & name_matches(names.name, fragments.company), "inner")
-    matches = pairs.groupBy(fragments.dataset, fragments.company).agg(
-        F.sum("n").alias("filings"), F.min("adsh").alias("adsh"))
+    fragments = (req.where("valid").select("dataset", "company").distinct()
+                 .withColumn("bucket", F.pmod(F.xxhash64("company"), F.lit(match_buckets))))
+    names = (main.where(F.col("name").isNotNull()).groupBy("dataset", "name")
+             .agg(F.count(F.lit(1)).alias("n"), F.min("adsh").alias("adsh"))
+             .withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(match_buckets - 1)))))
+    f, n = fragments.alias("f"), names.alias("n")
+    pairs = f.join(n, (F.col("f.dataset") == F.col("n.dataset")) & (F.col("f.bucket") == F.col("n.bucket"))
+                   & name_matches(F.col("n.name"), F.col("f.company")), "inner")
+    matches = pairs.groupBy(F.col("f.dataset").alias("dataset"), F.col("f.company").alias("company")).agg(
+        F.sum("n.n").alias("filings"), F.min("n.adsh").alias("adsh"))
 
     resolved = req.join(matches, ["dataset", "company"], "left")
     status = (F.when(~F.col("valid"), "invalid")

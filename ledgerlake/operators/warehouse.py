@@ -90,16 +90,25 @@ def statement_tables_from_items(items: DataFrame, headers: DataFrame) -> tuple[D
     and statement, which is the order of filing id, then array position.
     Skipping the per-filing arrays means no filing is ever gathered into one row.
     """
-    main = dense_sequence(
+    main = main_from_headers(headers)
+    return main, facts_from_items(items, main)
+
+
+def main_from_headers(headers: DataFrame) -> DataFrame:
+    """``main`` rows from accepted filing headers: ``main_id`` ranks ``adsh`` within its dataset."""
+    return dense_sequence(
         headers.select("dataset", "adsh", "city", "country", "enddate", "name", "secquarter", "startdate",
                        "symbol", "secyear"),
         ["dataset"], ["adsh"], name="main_id").select(*MAIN_COLUMNS)
+
+
+def facts_from_items(items: DataFrame, main: DataFrame) -> DataFrame:
+    """Fact rows from line items, numbered per dataset and statement by ``(adsh, line_no)``."""
     keyed = items.select("dataset", "statement", "adsh", "line_no", *ITEM_FIELDS,
                          F.col("value").cast("double").alias("value"))
     numbered = dense_sequence(keyed, ["dataset", "statement"], ["adsh", "line_no"], name="item_id")
     ids = main.select("dataset", "adsh", "main_id")
-    facts = numbered.join(ids, ["dataset", "adsh"], "inner").select(*FACT_COLUMNS)
-    return main, facts
+    return numbered.join(ids, ["dataset", "adsh"], "inner").select(*FACT_COLUMNS)
 
 
 def statement_view(facts: DataFrame, statement: str) -> DataFrame:

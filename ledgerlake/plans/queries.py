@@ -201,8 +201,13 @@ def fetch_statement(spark: SparkSession, folder: str, year: int, quarter: int, s
     return reports.fetch_statement(main, fact_table, year, quarter, statement)
 
 
+def main_rows(spark: SparkSession, folder: str, dataset: str | None = None) -> DataFrame:
+    """The ``main`` table built from the raw tables (of one dataset when given)."""
+    return warehouse.main_from_headers(_conversion(spark, folder, dataset=dataset).headers)
+
+
 def search_company(spark: SparkSession, folder: str, dataset: str, fragment: str) -> DataFrame:
-    main, _ = statement_tables(spark, folder, dataset)
+    main = main_rows(spark, folder, dataset)
     return reports.search_company(main, dataset, fragment)
 
 
@@ -238,7 +243,7 @@ def company_totals_all_datasets(spark: SparkSession, folder: str, fragment: str,
 
 
 def preview(spark: SparkSession, folder: str, dataset: str, n: int = 5) -> DataFrame:
-    main, _ = statement_tables(spark, folder, dataset)
+    main = main_rows(spark, folder, dataset)
     return reports.preview(main, dataset, n)
 
 
