@@ -238,3 +238,75 @@ WHERE r.valid AND r.filings = 1"""
 # Building blocks for parameterized queries: statement tables from raw tables.
 STATEMENT_TABLES = _TABLES
 CONVERSION_ITEMS = _BASE
+
+_ITEMS_JSON = '[{"label":"VARCHAR","concept":"VARCHAR","info":"VARCHAR","unit":"VARCHAR","value":"BIGINT"}]'
+
+_DOCUMENTS = f"""
+WITH current AS (
+  SELECT path, modified, content FROM (
+    SELECT *, row_number() OVER (PARTITION BY path ORDER BY modified DESC) AS rn FROM filing_docs) WHERE rn = 1
+),
+classified AS (
+  SELECT *, CASE WHEN NOT suffix(path, '.json') THEN 'name'
+                 WHEN NOT coalesce(json_valid(content) AND regexp_matches(content, '^\\s*\\{{'), false) THEN 'parse'
+            END AS reason
+  FROM current
+),
+documents AS (
+  SELECT string_split(path, '/')[-2] AS dataset,
+         regexp_replace(string_split(path, '/')[-1], '\\.json$', '') AS adsh,
+         json_extract_string(content, '$.startDate') AS startdate,
+         json_extract_string(content, '$.endDate') AS enddate,
+         TRY_CAST(json_extract(content, '$.year') AS INTEGER) AS year,
+         json_extract_string(content, '$.quarter') AS quarter,
+         json_extract_string(content, '$.symbol') AS symbol,
+         json_extract_string(content, '$.name') AS name,
+         json_extract_string(content, '$.country') AS country,
+         json_extract_string(content, '$.city') AS city,
+         from_json(json_extract(content, '$.data.bs'), '{_ITEMS_JSON}') AS bs,
+         from_json(json_extract(content, '$.data.cf'), '{_ITEMS_JSON}') AS cf,
+         from_json(json_extract(content, '$.data.ic'), '{_ITEMS_JSON}') AS ic
+  FROM classified WHERE reason IS NULL
+),
+landing AS (
+  SELECT dataset, adsh, row_number() OVER (PARTITION BY dataset ORDER BY adsh) AS id, city, country, bs, cf, ic,
+         CASE WHEN regexp_full_match(enddate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(enddate AS DATE) END AS enddate,
+         name, quarter AS secquarter,
+         CASE WHEN regexp_full_match(startdate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(startdate AS DATE) END AS startdate,
+         symbol, year AS secyear
+  FROM documents
+)"""
+
+
+def _flatten_sql(statement: str) -> str:
+    return _DOCUMENTS + f""",
+exploded AS (
+  SELECT dataset, id AS main_id, adsh, unnest({statement}) AS item, generate_subscripts({statement}, 1) AS pos
+  FROM landing WHERE {statement} IS NOT NULL AND len({statement}) > 0
+)
+SELECT dataset, row_number() OVER (PARTITION BY dataset ORDER BY main_id, pos) AS {statement}_id, main_id, adsh,
+       item.concept AS concept, item.info AS info, item.label AS label, item.unit AS unit,
+       CAST(item.value AS DOUBLE) AS value
+FROM exploded"""
+
+
+READ_JSON_DOCUMENTS = _DOCUMENTS + """
+SELECT dataset, adsh, startdate, enddate, year, quarter, symbol, name, country, city, bs, cf, ic FROM documents"""
+
+QUARANTINE_DOCUMENTS = _DOCUMENTS + "\nSELECT path, modified, reason FROM classified WHERE reason IS NOT NULL"
+
+LOAD_LANDING_TABLE = _DOCUMENTS + """
+SELECT dataset, adsh, id, city, country, bs, cf, ic, enddate, name, secquarter, startdate, symbol, secyear
+FROM landing"""
+
+MAIN_TABLE = _DOCUMENTS + """
+SELECT dataset, id AS main_id, adsh, city, country, enddate, name, secquarter, startdate, symbol, secyear
+FROM landing"""
+
+FLATTEN_BALANCE_SHEET = _flatten_sql("bs")
+FLATTEN_CASH_FLOW = _flatten_sql("cf")
+FLATTEN_INCOME = _flatten_sql("ic")
+
+CHECK_NOT_NULL_CITY = _DOCUMENTS + "\nSELECT dataset, id AS main_id, adsh FROM landing WHERE city IS NULL"
+
+CHECK_VALID_ENDDATE = _DOCUMENTS + "\nSELECT dataset, id AS main_id, adsh FROM landing WHERE enddate IS NULL"
