@@ -87,20 +87,28 @@ def company_facts(main: DataFrame, facts: DataFrame, dataset: str, fragment: str
 
 
 def company_concept_totals(main: DataFrame, facts: DataFrame, year: int, quarter: int, fragment: str,
-                           statement: str, unit: str | None = None, value_col: str = "value") -> DataFrame:
+                           statement: str, unit: str | None = None, value_col: str = "value",
+                           match: str = "one") -> DataFrame:
     """Total of one company's statement items per concept for one quarterly dataset.
 
     Units and dates are mixed as the original report does; ``unit`` narrows
     the total to one unit.  ``facts`` needs ``dataset``, ``adsh``,
     ``statement``, ``concept`` and the value column, so line items serve too.
     Decimal values (exact conversion) are totalled as decimal(38,4), others as double.
+    ``match="one"`` fails when several filings match; ``match="all"`` totals them together.
     """
     dataset = dataset_name(year, quarter)
     kind = statement_type(statement, STATEMENTS)
     picked = facts.where((F.col("dataset") == dataset) & (F.col("statement") == kind))
     if unit is not None:
         picked = picked.where(F.col("unit") == unit)
-    picked = picked.where(F.col("adsh") == _single_filing(main, dataset, fragment))
+    if match == "one":
+        picked = picked.where(F.col("adsh") == _single_filing(main, dataset, fragment))
+    elif match == "all":
+        matched = main.where((F.col("dataset") == dataset) & name_matches(F.col("name"), F.lit(fragment)))
+        picked = picked.join(matched.select("dataset", "adsh"), ["dataset", "adsh"], "left_semi")
+    else:
+        raise ReportError(f"match must be 'one' or 'all', not {match!r}")
     exact = dict(facts.dtypes)[value_col].startswith("decimal")
     total = F.sum(value_col).cast("decimal(38,4)") if exact else F.sum(F.col(value_col).cast("double"))
     return picked.groupBy("concept").agg(total.alias("total_value"))

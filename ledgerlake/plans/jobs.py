@@ -30,12 +30,12 @@ def export_conversion(conv: Conversion, out_root: str, json_files: bool = True)
     """
     spark = conv.raw.submissions.sparkSession
     documents_path = f"{out_root}/documents"
-    write_partitioned(conv.documents, documents_path, ["dataset"])
+    write_partitioned(conv.documents, documents_path, ["dataset"], ["adsh"])
     written = spark.read.parquet(documents_path).select(*DOCUMENT_COLUMNS)
     if json_files:
         manifest = write_document_files(conv.serialize_documents_of(written), f"{out_root}/exportFiles")
         manifest.write.mode("overwrite").parquet(f"{out_root}/export_manifest")
-    write_partitioned(conv.rejected, f"{out_root}/rejected", ["dataset"])
+    write_partitioned(conv.rejected, f"{out_root}/rejected", ["dataset"], ["adsh"])
     # Items kept are counted from the written documents, not by converting again.
     kept = written.groupBy("dataset").agg(F.sum(F.size("bs") + F.size("cf") + F.size("ic")).cast("long").alias("items"))
     summary = stats.dataset_summary(conv.raw.submissions, conv.classified, kept)
@@ -70,11 +70,11 @@ def load_landing(files: DataFrame, out_root: str, datasets: list[str] | None = N
     quarantine = docsrc.quarantine_documents(files).withColumn(
         "dataset", F.coalesce(F.element_at(F.split("path", "/"), -2), F.lit("")))
     if datasets is None:
-        write_partitioned(landing, f"{out_root}/landing", ["dataset"])
-        write_partitioned(quarantine, f"{out_root}/quarantine", ["dataset"])
+        write_partitioned(landing, f"{out_root}/landing", ["dataset"], ["adsh"])
+        write_partitioned(quarantine, f"{out_root}/quarantine", ["dataset"], ["path"])
     else:
-        replace_partitions(landing, f"{out_root}/landing", ["dataset"], datasets)
-        replace_partitions(quarantine, f"{out_root}/quarantine", ["dataset"], datasets)
+        replace_partitions(landing, f"{out_root}/landing", ["dataset"], datasets, ["adsh"])
+        replace_partitions(quarantine, f"{out_root}/quarantine", ["dataset"], datasets, ["path"])
     stored = spark.read.parquet(f"{out_root}/landing").select(*LANDING_COLUMNS)
     return stored if datasets is None else stored.where(F.col("dataset").isin(datasets))
 
@@ -98,12 +98,11 @@ def write_statement_tables(landing: DataFrame, out_root: str, datasets: list[str
     main = warehouse.main_table(numbered)
     facts = warehouse.statement_facts(numbered)
     if datasets is None:
-        main.repartition("dataset").write.mode("overwrite").partitionBy("dataset").parquet(f"{out_root}/main")
-        (facts.repartition("dataset", "statement").write.mode("overwrite")
-         .partitionBy("dataset", "statement").parquet(f"{out_root}/facts"))
+        write_partitioned(main, f"{out_root}/main", ["dataset"], ["main_id"])
+        write_partitioned(facts, f"{out_root}/facts", ["dataset", "statement"], ["item_id"])
     else:
-        replace_partitions(main, f"{out_root}/main", ["dataset"], datasets)
-        replace_partitions(facts, f"{out_root}/facts", ["dataset", "statement"], datasets)
+        replace_partitions(main, f"{out_root}/main", ["dataset"], datasets, ["main_id"])
+        replace_partitions(facts, f"{out_root}/facts", ["dataset", "statement"], datasets, ["item_id"])
     stored_main, stored_facts = read_statement_tables(spark, out_root)
     checks.check_summary(stored_main, stored_facts).write.mode("overwrite").parquet(f"{out_root}/check_summary")
     return stored_facts

@@ -66,13 +66,28 @@ def write_document_files(serialized: DataFrame, root: str) -> DataFrame:
         write, "dataset string, adsh string, path string, bytes long")
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+def _spread(df: DataFrame, partition_cols: list[str], order_cols: list[str]) -> DataFrame:
+    """Group rows by partition folder before a partitioned write without funnelling a folder into one task.
+
+    The ``rebalance`` hint hash-partitions on the partition columns and lets
+    Adaptive Query Execution split an oversized partition (a large dataset)
+    across several tasks and merge small ones, so each task writes into few
+    folders and no task writes a whole large dataset.  Unlike range
+    partitioning it needs no sampling pass over its (often costly) input.
+    ``order_cols`` sorts rows within each task.
+    """
+    spread = df.hint("rebalance", *partition_cols) if partition_cols else df.hint("rebalance")
+    return spread.sortWithinPartitions(*partition_cols, *order_cols) if order_cols else spread
+
+
+def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], order_cols: list[str] = ()) -> None:
     """Replace the partitions present in ``df`` and keep all others."""
-    (df.repartition(*partition_cols).write.mode("overwrite")
+    (_spread(df, partition_cols, list(order_cols)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path))
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], datasets: list[str]) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], datasets: list[str],
+                       order_cols: list[str] = ()) -> None:
     """Replace whole ``dataset`` partitions, even those for which ``df`` has no rows.
 
     Dynamic overwrite would keep an old partition when the new data has none
@@ -82,8 +97,7 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], data
     for dataset in datasets:
         part = df.where(F.col("dataset") == dataset).drop("dataset")
         rest = [c for c in partition_cols if c != "dataset"]
-        writer = part.repartition(*rest) if rest else part.coalesce(1)
-        writer = writer.write.mode("overwrite")
+        writer = _spread(part, rest, list(order_cols)).write.mode("overwrite")
         if rest:
             writer = writer.partitionBy(*rest)
         writer.parquet(f"{path.rstrip('/')}/dataset={dataset}")

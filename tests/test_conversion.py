@@ -88,6 +88,8 @@ def test_company_totals_patterns(spark, golden):
     assert totals("acme") == [] and totals("GAMMA") == []
     with pytest.raises(Exception):
         totals("CORP")
+    both = reports.company_concept_totals(main, fact_table, 2016, 4, "CORP", "bs", match="all").collect()
+    assert [(r.concept, r.total_value) for r in both] == [("Assets", 1150.0)]
     allmatch = reports.company_totals_all_datasets(main, fact_table, "CORP", "bs").collect()
     assert [(r.concept, r.total_value, r.filings) for r in allmatch] == [("Assets", 1150.0, 2)]
     with pytest.raises(reports.ReportError):
