@@ -129,6 +129,21 @@ def company_totals_all_datasets(main: DataFrame, facts: DataFrame, fragment: str
         F.sum(F.col("value").cast("double")).alias("total_value"), F.countDistinct("adsh").alias("filings"))
 
 
+def mixed_unit_concepts(facts: DataFrame) -> DataFrame:
+    """Concepts whose items carry more than one unit in a dataset and statement.
+
+    Concept totals add values across units (and dates); these are the totals
+    where that mixes, for example, USD with shares.  ``units`` lists the
+    distinct units (NULL left out), ``null_units`` counts items without one.
+    """
+    grouped = facts.groupBy("dataset", "statement", "concept").agg(
+        F.array_sort(F.collect_set("unit")).alias("units"),
+        F.count_if(F.col("unit").isNull()).alias("null_units"),
+        F.count(F.lit(1)).alias("item_count"))
+    mixed = (F.size("units") + F.when(F.col("null_units") > 0, 1).otherwise(0)) > 1
+    return grouped.where(mixed).select("dataset", "statement", "concept", "units", "null_units", "item_count")
+
+
 def preview(main: DataFrame, dataset: str, n: int = 5) -> DataFrame:
     """The first ``n`` filing headers of a dataset by ``main_id``."""
     return main.where(F.col("dataset") == dataset).orderBy("main_id").limit(n).select(*MAIN_COLUMNS)

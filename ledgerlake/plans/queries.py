@@ -196,6 +196,11 @@ def sum_by_concept(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sum_by_concept(_conversion(spark, folder).items)
 
 
+def mixed_unit_concepts(spark: SparkSession, folder: str) -> DataFrame:
+    """Concepts whose totals would add values of different units."""
+    return reports.mixed_unit_concepts(_conversion(spark, folder).items)
+
+
 def fetch_statement(spark: SparkSession, folder: str, year: int, quarter: int, statement: str) -> DataFrame:
     main, fact_table = statement_tables(spark, folder, reports.dataset_name(year, quarter))
     return reports.fetch_statement(main, fact_table, year, quarter, statement)

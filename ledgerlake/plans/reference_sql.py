@@ -235,6 +235,12 @@ SELECT r.request_id, CASE WHEN t.concept IS NULL THEN 'empty' ELSE 'ok' END, t.c
 FROM resolved r LEFT JOIN totals t ON t.dataset = r.dataset AND t.adsh = r.adsh AND t.statement = r.kind
 WHERE r.valid AND r.filings = 1"""
 
+MIXED_UNIT_CONCEPTS = _BASE + """
+SELECT dataset, statement, concept, list_sort(list_distinct(list(unit) FILTER (WHERE unit IS NOT NULL))) AS units,
+       count(*) FILTER (WHERE unit IS NULL) AS null_units, count(*) AS item_count
+FROM items GROUP BY dataset, statement, concept
+HAVING count(DISTINCT unit) + CASE WHEN count(*) FILTER (WHERE unit IS NULL) > 0 THEN 1 ELSE 0 END > 1"""
+
 # Building blocks for parameterized queries: statement tables from raw tables.
 STATEMENT_TABLES = _TABLES
 CONVERSION_ITEMS = _BASE
