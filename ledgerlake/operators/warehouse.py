@@ -20,10 +20,9 @@ ITEM_FIELDS = ["concept", "info", "label", "unit"]
 
 def _with_filing_ids(documents: DataFrame) -> DataFrame:
     """Documents with ``id`` and, per statement, the count of that dataset's items before them."""
-    keys = documents.select("dataset", "adsh", *[F.coalesce(F.size(s), F.lit(0)).cast("long").alias(f"n_{s}")
-                                                 for s in STATEMENTS])
-    keys = keys.withColumn("n_bs", F.greatest("n_bs", F.lit(0))).withColumn(
-        "n_cf", F.greatest("n_cf", F.lit(0))).withColumn("n_ic", F.greatest("n_ic", F.lit(0)))
+    # A NULL array holds no items (size() of NULL is NULL or -1 depending on settings).
+    keys = documents.select("dataset", "adsh", *[F.greatest(F.coalesce(F.size(s), F.lit(0)), F.lit(0))
+                                                 .cast("long").alias(f"n_{s}") for s in STATEMENTS])
     numbered = dense_sequence(keys, ["dataset"], ["adsh"], name="id",
                               weights={f"off_{s}": f"n_{s}" for s in STATEMENTS})
     return documents.join(numbered.drop(*[f"n_{s}" for s in STATEMENTS]), ["dataset", "adsh"], "inner")

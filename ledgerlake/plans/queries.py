@@ -179,7 +179,7 @@ def check_relationship(spark: SparkSession, folder: str, strict: bool = False) -
     """Balance-sheet and cash-flow items whose filing id is not in main."""
     main, fact_table = statement_tables(spark, folder)
     child = fact_table.where(F.col("statement").isin("bs", "cf"))
-    return checks.check_relationship(child.withColumn("item_id", F.col("item_id")), main, strict=strict)
+    return checks.check_relationship(child, main, strict=strict)
 
 
 def check_relationship_strict(spark: SparkSession, folder: str) -> DataFrame:
