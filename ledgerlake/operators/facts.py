@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from ledgerlake.functions.numbers import exact_number, numeric_text, whole_number
+from ledgerlake.functions.numbers import exact_number, whole_number
 from ledgerlake.functions.text import (display_label, legacy_display_lines, legacy_missing_as_nan,
                                       statement_code)
 from ledgerlake.options import DEFAULT, ConvertOptions
@@ -152,5 +152,5 @@ def dropped_facts(num_facts: DataFrame, presentations: DataFrame, accepted: Data
 
 def numeric_fact_counts(num_facts: DataFrame) -> DataFrame:
     """Numeric facts per filing, repeats counted."""
-    return (num_facts.where(numeric_text(F.col("value")).isNotNull() & whole_number(F.col("value")).isNotNull())
+    return (num_facts.where(whole_number(F.col("value")).isNotNull())
             .groupBy("dataset", "adsh").agg(F.count(F.lit(1)).alias("numeric_facts")))

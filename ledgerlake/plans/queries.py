@@ -36,42 +36,52 @@ def statement_tables(spark: SparkSession, folder: str, dataset: str | None = Non
 # Conversion steps -----------------------------------------------------------
 
 def first_ticker(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listed company's symbol, taken from its first ticker line."""
     return filings.first_ticker(read_table(spark, folder, "tickers"))
 
 
 def filing_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned headers of every accepted filing."""
     return _conversion(spark, folder).headers
 
 
 def rejected_filings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected filing with the first failing reason."""
     return _conversion(spark, folder).rejected
 
 
 def clean_fact_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric facts with values truncated toward zero."""
     return facts.clean_fact_values(read_table(spark, folder, "num_facts"))
 
 
 def tag_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Definition text per dataset and concept."""
     return facts.tag_labels(read_table(spark, folder, "tag_docs"))
 
 
 def unique_presentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Filing concepts placed by exactly one presentation line."""
     return facts.unique_presentations(read_table(spark, folder, "presentations"))
 
 
 def ambiguous_presentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Filing concepts on several presentation lines, whose facts are dropped."""
     return facts.ambiguous_presentations(read_table(spark, folder, "presentations"))
 
 
 def line_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Routed statement line items of accepted filings."""
     return _conversion(spark, folder).items
 
 
 def line_items_income_preset(spark: SparkSession, folder: str) -> DataFrame:
+    """Line items with income-statement code IS also routed to the income array."""
     return _conversion(spark, folder, INCOME_PRESET).items
 
 
 def line_items_per_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Line items kept once per distinct routed statement code."""
     return _conversion(spark, folder, ConvertOptions(presentation="per_statement")).items
 
 
@@ -81,10 +91,12 @@ def legacy_label_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dropped_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fact the conversion does not keep, with the first failing reason."""
     return _conversion(spark, folder).dropped
 
 
 def nest_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each accepted filing's items as three statement arrays in line order."""
     return _conversion(spark, folder).nested
 
 
@@ -94,18 +106,22 @@ def filing_documents(spark: SparkSession, folder: str, dataset: str | None = Non
 
 
 def serialize_documents(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
+    """JSON text of each converted document of one dataset."""
     return _conversion(spark, folder, dataset=dataset).serialized
 
 
 def conversion_stats(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
+    """Per converted filing of one dataset: numeric facts, items per statement, JSON size."""
     return _conversion(spark, folder, dataset=dataset).conversion_stats()
 
 
 def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dataset: lines and filings read, written, rejected by reason, items kept."""
     return _conversion(spark, folder).dataset_summary()
 
 
 def check_symbol_length(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted filings whose symbol is empty or longer than 19 characters."""
     return filings.check_symbol_length(_conversion(spark, folder).headers)
 
 
@@ -117,14 +133,17 @@ def check_unique_submissions(spark: SparkSession, folder: str) -> DataFrame:
 # Documents, landing and statement tables from exported files ---------------
 
 def read_json_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of the current, loadable export documents."""
     return docsrc.read_json_documents(read_table(spark, folder, "filing_docs"))
 
 
 def quarantine_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Current export files that are not loadable documents, with the reason."""
     return docsrc.quarantine_documents(read_table(spark, folder, "filing_docs"))
 
 
 def landing_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing rows (typed header columns, nested data, per-dataset id) from the export documents."""
     return warehouse.landing_from_documents(read_json_documents(spark, folder))
 
 
@@ -133,22 +152,27 @@ def _landing_with_offsets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def main_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Filing header table built from the export documents."""
     return warehouse.main_table(_landing_with_offsets(spark, folder))
 
 
 def flatten_balance_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Balance-sheet items of the export documents with dense per-dataset ids."""
     return warehouse.flatten_statement(_landing_with_offsets(spark, folder), "bs")
 
 
 def flatten_cash_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Cash-flow items of the export documents with dense per-dataset ids."""
     return warehouse.flatten_statement(_landing_with_offsets(spark, folder), "cf")
 
 
 def flatten_income(spark: SparkSession, folder: str) -> DataFrame:
+    """Income-statement items of the export documents with dense per-dataset ids."""
     return warehouse.flatten_statement(_landing_with_offsets(spark, folder), "ic")
 
 
 def document_statement_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """All statement items of the export documents as one fact table."""
     return warehouse.statement_facts(_landing_with_offsets(spark, folder))
 
 
@@ -159,16 +183,19 @@ def document_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
 
 
 def check_not_null_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Filing headers without a city (data test on the document-built tables)."""
     main, _ = document_tables(spark, folder)
     return checks.check_not_null(main, "city", ["dataset", "main_id", "adsh"])
 
 
 def check_valid_enddate(spark: SparkSession, folder: str) -> DataFrame:
+    """Filing headers without a valid end date (data test on the document-built tables)."""
     main, _ = document_tables(spark, folder)
     return checks.check_valid_date(main, "enddate")
 
 
 def check_summary_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """One verdict per data test on the document-built tables."""
     main, fact_table = document_tables(spark, folder)
     return checks.check_summary(main, fact_table)
 
@@ -183,10 +210,12 @@ def check_relationship(spark: SparkSession, folder: str, strict: bool = False) -
 
 
 def check_relationship_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Orphan items counting NULL keys, whatever the main table holds."""
     return check_relationship(spark, folder, strict=True)
 
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Duplicated and NULL key counts of main, bs and cf per dataset."""
     main, fact_table = statement_tables(spark, folder)
     return checks.check_primary_keys(main, fact_table)
 
@@ -202,6 +231,7 @@ def mixed_unit_concepts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_statement(spark: SparkSession, folder: str, year: int, quarter: int, statement: str) -> DataFrame:
+    """One quarterly dataset's whole main, bs, cf or ic table."""
     main, fact_table = statement_tables(spark, folder, reports.dataset_name(year, quarter))
     return reports.fetch_statement(main, fact_table, year, quarter, statement)
 
@@ -212,11 +242,13 @@ def main_rows(spark: SparkSession, folder: str, dataset: str | None = None) -> D
 
 
 def search_company(spark: SparkSession, folder: str, dataset: str, fragment: str) -> DataFrame:
+    """Filings of a dataset whose company name matches a fragment."""
     main = main_rows(spark, folder, dataset)
     return reports.search_company(main, dataset, fragment)
 
 
 def company_facts(spark: SparkSession, folder: str, dataset: str, fragment: str, statement: str) -> DataFrame:
+    """Every item of one statement for the single filing matching a name fragment."""
     main, fact_table = statement_tables(spark, folder, dataset)
     return reports.company_facts(main, fact_table, dataset, fragment, statement)
 
@@ -238,21 +270,25 @@ def exact_value_totals(spark: SparkSession, folder: str, year: int, quarter: int
 
 
 def answer_report_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Concept totals, or the reason there are none, for every logged request."""
     conv = _conversion(spark, folder)
     return reports.answer_report_requests(read_table(spark, folder, "report_requests"), conv.headers, conv.items)
 
 
 def company_totals_all_datasets(spark: SparkSession, folder: str, fragment: str, statement: str) -> DataFrame:
+    """One company's concept totals for a statement in every dataset."""
     conv = _conversion(spark, folder)
     return reports.company_totals_all_datasets(conv.headers, conv.items, fragment, statement)
 
 
 def preview(spark: SparkSession, folder: str, dataset: str, n: int = 5) -> DataFrame:
+    """The first filing headers of a dataset."""
     main = main_rows(spark, folder, dataset)
     return reports.preview(main, dataset, n)
 
 
 def export_json_records(spark: SparkSession, folder: str, year: int, quarter: int, statement: str) -> DataFrame:
+    """A fetched statement table as one JSON record per row."""
     table = fetch_statement(spark, folder, year, quarter, statement)
     kind = reports.statement_type(statement)
     key = "main_id" if kind == "main" else f"{kind}_id"
@@ -260,6 +296,7 @@ def export_json_records(spark: SparkSession, folder: str, year: int, quarter: in
 
 
 def denormalized_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Statement items with company, ticker, filing date and fiscal year."""
     raw = read_raw_tables(spark, folder)
     conv = convert(raw)
     main, fact_table = warehouse.statement_tables_from_items(conv.items, conv.headers)
