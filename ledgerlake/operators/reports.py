@@ -215,13 +215,15 @@ def answer_report_requests(requests: DataFrame, main: DataFrame, facts: DataFram
 def denormalized_facts(facts: DataFrame, main: DataFrame, first_lines: DataFrame) -> DataFrame:
     """Statement items with company, ticker, filing date and fiscal year.
 
-    Both lookups are one row per filing, so items are neither dropped nor repeated.
+    The two lookups (``main`` and the counted submissions line) are one row per
+    filing, so they are joined to each other first and the fact table is
+    joined once; items are neither dropped nor repeated.
     """
-    head = main.select("dataset", "main_id", "adsh", "symbol", "name", "secyear", "secquarter")
     filed = first_lines.select("dataset", "adsh", "cik",
                                F.when(F.col("filed").rlike("^[0-9]{8}$"),
                                       F.try_to_date("filed", "yyyyMMdd")).alias("filed"))
-    wide = (facts.drop("adsh").join(head, ["dataset", "main_id"], "inner")
+    head = (main.select("dataset", "main_id", "adsh", "symbol", "name", "secyear", "secquarter")
             .join(filed, ["dataset", "adsh"], "left"))
+    wide = facts.drop("adsh").join(head, ["dataset", "main_id"], "inner")
     return wide.select("dataset", "statement", "item_id", "main_id", "adsh", "cik", "symbol", "name", "filed",
                        "secyear", "secquarter", "concept", "unit", "value")
