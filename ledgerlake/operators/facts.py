@@ -94,6 +94,9 @@ def statement_placements(presentations: DataFrame, accepted: DataFrame, tag_docs
     ``presentation="per_statement"``: one row per distinct routed code, labelled
     by the first line carrying it.
     """
+    # Keeping only accepted filings first lets the grouping by (dataset, adsh, tag)
+    # reuse the (dataset, adsh) partitioning of this semi join instead of shuffling again.
+    presentations = presentations.join(accepted.select("dataset", "adsh"), ["dataset", "adsh"], "left_semi")
     if options.presentation == "unique":
         placed = unique_presentations(presentations).withColumn("statement", _route(options.statement_codes))
     else:
@@ -104,7 +107,6 @@ def statement_placements(presentations: DataFrame, accepted: DataFrame, tag_docs
                   .agg(F.min(F.struct("line_no", "plabel")).alias("first"))
                   .select(*PLACEMENT_KEY, "statement", display_label(F.col("first.plabel")).alias("info")))
     placed = placed.where(F.col("statement").isNotNull())
-    placed = placed.join(accepted.select("dataset", "adsh"), ["dataset", "adsh"], "left_semi")
     if not options.legacy_text:
         return (placed.join(tag_labels(tag_docs), ["dataset", "tag"], "left")
                 .select(*PLACEMENT_KEY, "statement", "info", "label"))
