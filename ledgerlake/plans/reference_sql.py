@@ -195,6 +195,11 @@ FROM names n CROSS JOIN datasets d"""
 
 CHECK_RELATIONSHIP = _TABLES + """
 SELECT f.dataset, f.item_id, f.main_id FROM facts f
+WHERE f.statement IN ('bs', 'cf')
+  AND f.main_id NOT IN (SELECT m.main_id FROM main m WHERE m.dataset = f.dataset)"""
+
+CHECK_RELATIONSHIP_STRICT = _TABLES + """
+SELECT f.dataset, f.item_id, f.main_id FROM facts f
 WHERE f.statement IN ('bs', 'cf')
   AND (f.main_id IS NULL OR NOT EXISTS (SELECT 1 FROM main m WHERE m.dataset = f.dataset AND m.main_id = f.main_id))"""
 
@@ -299,7 +304,8 @@ FROM exploded"""
 READ_JSON_DOCUMENTS = _DOCUMENTS + """
 SELECT dataset, adsh, startdate, enddate, year, quarter, symbol, name, country, city, bs, cf, ic FROM documents"""
 
-QUARANTINE_DOCUMENTS = _DOCUMENTS + "\nSELECT path, modified, reason FROM classified WHERE reason IS NOT NULL"
+QUARANTINE_DOCUMENTS = (_DOCUMENTS + "\nSELECT path, CAST(modified AS TIMESTAMP) AS modified, reason FROM classified "
+                        "WHERE reason IS NOT NULL")
 
 LOAD_LANDING_TABLE = _DOCUMENTS + """
 SELECT dataset, adsh, id, city, country, bs, cf, ic, enddate, name, secquarter, startdate, symbol, secyear
