@@ -88,19 +88,45 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], order
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], datasets: list[str],
                        order_cols: list[str] = ()) -> None:
-    """Replace whole ``dataset`` partitions, even those for which ``df`` has no rows.
+    """Replace the listed datasets' partitions as a whole, in one write.
 
-    Dynamic overwrite would keep an old partition when the new data has none
-    (a statement that became empty), so each listed dataset's folder is
-    overwritten as a whole, with an empty write when it has no rows.
+    Dynamic overwrite replaces every partition the new rows fill.  A stored
+    partition of a listed dataset that the new rows no longer fill (a
+    statement that became empty, a dataset with no loadable rows) would
+    survive that, so each such partition is then overwritten with no rows.
     """
-    for dataset in datasets:
-        part = df.where(F.col("dataset") == dataset).drop("dataset")
-        rest = [c for c in partition_cols if c != "dataset"]
-        writer = _spread(part, rest, list(order_cols)).write.mode("overwrite")
-        if rest:
-            writer = writer.partitionBy(*rest)
-        writer.parquet(f"{path.rstrip('/')}/dataset={dataset}")
+    spark = df.sparkSession
+    fresh = df.where(F.col("dataset").isin(datasets))
+    write_partitioned(fresh, path, partition_cols, order_cols)
+    present = {tuple(str(v) for v in r) for r in fresh.select(*partition_cols).distinct().collect()}
+    empty = spark.createDataFrame([], fresh.drop(*partition_cols).schema)
+    for values in _stored_partitions(spark, path, partition_cols, datasets):
+        if values not in present:
+            folder = "/".join([path.rstrip("/")] + [f"{c}={v}" for c, v in zip(partition_cols, values)])
+            empty.write.mode("overwrite").parquet(folder)
+
+
+def _stored_partitions(spark: SparkSession, path: str, partition_cols: list[str], datasets: list[str]):
+    """Partition value tuples stored under ``path`` for the listed datasets (folder names ``col=value``)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return []
+    found = [((), root)]
+    for depth, col in enumerate(partition_cols):
+        deeper = []
+        for values, folder in found:
+            for status in fs.listStatus(folder):
+                name = status.getPath().getName()
+                if status.isDirectory() and name.startswith(f"{col}="):
+                    value = name[len(col) + 1:]
+                    if depth == 0 and value not in datasets:
+                        continue
+                    deeper.append((values + (value,), status.getPath()))
+        found = deeper
+    return [values for values, _ in found]
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -55,3 +55,16 @@ def test_reloading_one_dataset_leaves_others(spark, scratch):
     jobs.load_landing(only_b, scratch, datasets=["2016q1"])
     rows = sorted((r.dataset, r.adsh, r.id) for r in spark.read.parquet(f"{scratch}/landing").collect())
     assert rows == [("2016q1", "b", 1), ("2016q2", "c", 1)]
+
+
+def test_replacing_a_dataset_clears_a_statement_that_became_empty(spark, scratch):
+    from ledgerlake.plans.store import replace_partitions
+
+    schema = "dataset string, statement string, item_id bigint, value double"
+    before = spark.createDataFrame([("d1", "bs", 1, 1.0), ("d1", "cf", 1, 2.0), ("d2", "cf", 1, 3.0)], schema)
+    replace_partitions(before, f"{scratch}/facts", ["dataset", "statement"], ["d1", "d2"], ["item_id"])
+    after = spark.createDataFrame([("d1", "bs", 1, 9.0)], schema)
+    replace_partitions(after, f"{scratch}/facts", ["dataset", "statement"], ["d1"], ["item_id"])
+    rows = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/facts").select(
+        "dataset", "statement", "item_id", "value").collect())
+    assert rows == [("d1", "bs", 1, 9.0), ("d2", "cf", 1, 3.0)]
