@@ -98,6 +98,7 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], data
     spark = df.sparkSession
     fresh = df.where(F.col("dataset").isin(datasets))
     write_partitioned(fresh, path, partition_cols, order_cols)
+    # Only the partition columns are needed here, so column pruning keeps this pass light.
     present = {tuple(str(v) for v in r) for r in fresh.select(*partition_cols).distinct().collect()}
     empty = spark.createDataFrame([], fresh.drop(*partition_cols).schema)
     for values in _stored_partitions(spark, path, partition_cols, datasets):
