@@ -20,22 +20,29 @@ from ledgerlake.sources import documents as docsrc
 from ledgerlake.sources.tables import RawTables, read_raw_tables, read_table
 
 
-def export_conversion(conv: Conversion, out_root: str, json_files: bool = True) -> DataFrame:
+def export_conversion(conv: Conversion, out_root: str, json_files: bool = True,
+                      datasets: list[str] | None = None) -> DataFrame:
     """Write a conversion's documents, rejected filings and per-dataset counts.
 
-    Layout under ``out_root``: ``documents/`` (Parquet by dataset; a rerun
-    replaces each converted dataset as a whole), ``exportFiles/<dataset>/<adsh>.json``
-    (one UTF-8 JSON object per filing), ``rejected/`` and ``dataset_summary/``.
-    Returns the written documents.
+    Layout under ``out_root``: ``documents/`` and ``rejected/`` (Parquet by
+    dataset), ``exportFiles/<dataset>/<adsh>.json`` (one UTF-8 JSON object per
+    filing) and ``dataset_summary/``.  Each converted dataset (``datasets``, or
+    every dataset with submissions lines) is replaced as a whole, also when
+    none of its filings is accepted any more; other datasets stay.  Returns the
+    written documents of the converted datasets.
     """
     spark = conv.raw.submissions.sparkSession
+    if datasets is None:
+        # One row per quarterly drop: a small, bounded list.
+        datasets = sorted(r["dataset"] for r in conv.raw.submissions.select("dataset").distinct().collect())
     documents_path = f"{out_root}/documents"
-    write_partitioned(conv.documents, documents_path, ["dataset"], ["adsh"])
-    written = spark.read.parquet(documents_path).select(*DOCUMENT_COLUMNS)
+    replace_partitions(conv.documents, documents_path, ["dataset"], datasets, ["adsh"])
+    written = (spark.read.parquet(documents_path).where(F.col("dataset").isin(datasets))
+               .select(*DOCUMENT_COLUMNS))
     if json_files:
         manifest = write_document_files(conv.serialize_documents_of(written), f"{out_root}/exportFiles")
         manifest.write.mode("overwrite").parquet(f"{out_root}/export_manifest")
-    write_partitioned(conv.rejected, f"{out_root}/rejected", ["dataset"], ["adsh"])
+    replace_partitions(conv.rejected, f"{out_root}/rejected", ["dataset"], datasets, ["adsh"])
     # Items kept are counted from the written documents, not by converting again.
     kept = written.groupBy("dataset").agg(F.sum(F.size("bs") + F.size("cf") + F.size("ic")).cast("long").alias("items"))
     summary = stats.dataset_summary(conv.raw.submissions, conv.classified, kept)
@@ -45,7 +52,7 @@ def export_conversion(conv: Conversion, out_root: str, json_files: bool = True)
 
 def build_documents_job(raw: RawTables, dataset: str, out_root: str, options: ConvertOptions = DEFAULT) -> DataFrame:
     """Convert one dataset's raw lines into documents and write them; other datasets stay."""
-    return export_conversion(convert(raw, options, dataset), out_root)
+    return export_conversion(convert(raw, options, dataset), out_root, datasets=[dataset])
 
 
 def backfill_job(raw: RawTables, out_root: str, options: ConvertOptions = DEFAULT) -> DataFrame:
@@ -54,6 +61,7 @@ def backfill_job(raw: RawTables, out_root: str, options: ConvertOptions = DEFAUL
 
 
 def backfill_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """Convert every dataset of the stored raw tables into a fresh output folder."""
     return backfill_job(read_raw_tables(spark, folder), fresh_folder(spark, "backfill"))
 
 

@@ -68,3 +68,17 @@ def test_replacing_a_dataset_clears_a_statement_that_became_empty(spark, scratch
     rows = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/facts").select(
         "dataset", "statement", "item_id", "value").collect())
     assert rows == [("d1", "bs", 1, 9.0), ("d2", "cf", 1, 3.0)]
+
+
+def test_rebuilding_one_dataset_replaces_only_its_documents(spark, scratch):
+    from tests.golden import raw_tables
+
+    raw = raw_tables(spark, copies=2)
+    jobs.backfill_job(raw, scratch)
+    # d0 again, now with every filing rejected: its documents must disappear, d1's must stay.
+    no_tickers = raw.__class__(raw.submissions, raw.num_facts, raw.presentations, raw.tag_docs,
+                               raw.tickers.where("false"))
+    written = jobs.build_documents_job(no_tickers, "d0", scratch)
+    assert written.count() == 0
+    stored = sorted((r.dataset, r.adsh) for r in spark.read.parquet(f"{scratch}/documents").collect())
+    assert stored == [("d1", "f1"), ("d1", "f2"), ("d1", "f3")]
