@@ -48,9 +48,10 @@ def name_matches(name: Column, fragment: Column) -> Column:
     return F.like(name, F.concat(F.lit("%"), literal, F.lit("%")))
 
 
-def fetch_statement(main: DataFrame, facts: DataFrame, year: int, quarter: int, statement: str) -> DataFrame:
-    """One dataset's whole ``main``, ``bs``, ``cf`` or ``ic`` table."""
-    dataset = dataset_name(year, quarter)
+def fetch_statement(main: DataFrame, facts: DataFrame, year: int, quarter: int, statement: str,
+                    first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
+    """One dataset's whole ``main``, ``bs``, ``cf`` or ``ic`` table; years outside the bounds fail."""
+    dataset = dataset_name(year, quarter, first_year, last_year)
     kind = statement_type(statement)
     if kind == "main":
         return main.where(F.col("dataset") == dataset).select(*MAIN_COLUMNS)
