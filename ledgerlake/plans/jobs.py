@@ -36,13 +36,16 @@ def export_conversion(conv: Conversion, out_root: str, json_files: bool = True,
         # One row per quarterly drop: a small, bounded list.
         datasets = sorted(r["dataset"] for r in conv.raw.submissions.select("dataset").distinct().collect())
     documents_path = f"{out_root}/documents"
-    replace_partitions(conv.documents, documents_path, ["dataset"], datasets, ["adsh"])
+    # A dataset has documents exactly when it has an accepted filing; headers are cheap to list.
+    replace_partitions(conv.documents, documents_path, ["dataset"], datasets, ["adsh"],
+                       present=conv.headers.select("dataset"))
     written = (spark.read.parquet(documents_path).where(F.col("dataset").isin(datasets))
                .select(*DOCUMENT_COLUMNS))
     if json_files:
         manifest = write_document_files(conv.serialize_documents_of(written), f"{out_root}/exportFiles")
         manifest.write.mode("overwrite").parquet(f"{out_root}/export_manifest")
-    replace_partitions(conv.rejected, f"{out_root}/rejected", ["dataset"], datasets, ["adsh"])
+    replace_partitions(conv.rejected, f"{out_root}/rejected", ["dataset"], datasets, ["adsh"],
+                       present=conv.rejected.select("dataset"))
     # Items kept are counted from the written documents, not by converting again.
     kept = written.groupBy("dataset").agg(F.sum(F.size("bs") + F.size("cf") + F.size("ic")).cast("long").alias("items"))
     summary = stats.dataset_summary(conv.raw.submissions, conv.classified, kept)

@@ -87,19 +87,22 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], order
 
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], datasets: list[str],
-                       order_cols: list[str] = ()) -> None:
+                       order_cols: list[str] = (), present: DataFrame | None = None) -> None:
     """Replace the listed datasets' partitions as a whole, in one write.
 
     Dynamic overwrite replaces every partition the new rows fill.  A stored
     partition of a listed dataset that the new rows no longer fill (a
     statement that became empty, a dataset with no loadable rows) would
     survive that, so each such partition is then overwritten with no rows.
+    ``present`` may give the partition values the new rows fill, from a source
+    cheaper than ``df`` itself; otherwise they are read off ``df``.
     """
     spark = df.sparkSession
     fresh = df.where(F.col("dataset").isin(datasets))
     write_partitioned(fresh, path, partition_cols, order_cols)
     # Only the partition columns are needed here, so column pruning keeps this pass light.
-    present = {tuple(str(v) for v in r) for r in fresh.select(*partition_cols).distinct().collect()}
+    source = fresh if present is None else present.where(F.col("dataset").isin(datasets))
+    present = {tuple(str(v) for v in r) for r in source.select(*partition_cols).distinct().collect()}
     empty = spark.createDataFrame([], fresh.drop(*partition_cols).schema)
     for values in _stored_partitions(spark, path, partition_cols, datasets):
         if values not in present:
