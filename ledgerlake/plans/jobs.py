@@ -84,8 +84,10 @@ def load_landing(files: DataFrame, out_root: str, datasets: list[str] | None = N
         write_partitioned(landing, f"{out_root}/landing", ["dataset"], ["adsh"])
         write_partitioned(quarantine, f"{out_root}/quarantine", ["dataset"], ["path"])
     else:
-        replace_partitions(landing, f"{out_root}/landing", ["dataset"], datasets, ["adsh"])
-        replace_partitions(quarantine, f"{out_root}/quarantine", ["dataset"], datasets, ["path"])
+        parsed = docsrc.parse_documents(current).select("dataset")
+        replace_partitions(landing, f"{out_root}/landing", ["dataset"], datasets, ["adsh"], present=parsed)
+        replace_partitions(quarantine, f"{out_root}/quarantine", ["dataset"], datasets, ["path"],
+                           present=quarantine.select("dataset"))
     stored = spark.read.parquet(f"{out_root}/landing").select(*LANDING_COLUMNS)
     return stored if datasets is None else stored.where(F.col("dataset").isin(datasets))
 
@@ -112,8 +114,15 @@ def write_statement_tables(landing: DataFrame, out_root: str, datasets: list[str
         write_partitioned(main, f"{out_root}/main", ["dataset"], ["main_id"])
         write_partitioned(facts, f"{out_root}/facts", ["dataset", "statement"], ["item_id"])
     else:
-        replace_partitions(main, f"{out_root}/main", ["dataset"], datasets, ["main_id"])
-        replace_partitions(facts, f"{out_root}/facts", ["dataset", "statement"], datasets, ["item_id"])
+        # Filled partitions read off the landing rows: a statement has items iff some array is non-empty.
+        filled = None
+        for s in ("bs", "cf", "ic"):
+            part = landing.where(F.size(s) > 0).select("dataset", F.lit(s).alias("statement"))
+            filled = part if filled is None else filled.unionByName(part)
+        replace_partitions(main, f"{out_root}/main", ["dataset"], datasets, ["main_id"],
+                           present=landing.select("dataset"))
+        replace_partitions(facts, f"{out_root}/facts", ["dataset", "statement"], datasets, ["item_id"],
+                           present=filled)
     stored_main, stored_facts = read_statement_tables(spark, out_root)
     checks.check_summary(stored_main, stored_facts).write.mode("overwrite").parquet(f"{out_root}/check_summary")
     return stored_facts

@@ -59,21 +59,29 @@ def apply_export_batch(batch: DataFrame, out_root: str) -> list[str]:
         merged = merged.unionByName(old.select("path", "modified", "content", "dataset"))
     current = docsrc.current_versions(merged).withColumn("dataset", _dataset_of(F.col("path")))
     current = cut_lineage(current)
-    replace_partitions(current, state_path, ["dataset"], touched, ["path"])
+    replace_partitions(current, state_path, ["dataset"], touched, ["path"], present=current.select("dataset"))
 
     state = spark.read.parquet(state_path).where(F.col("dataset").isin(touched)).drop("dataset")
     landing = warehouse.landing_from_documents(docsrc.parse_documents(state))
     quarantine = docsrc.quarantine_documents(state).withColumn("dataset", _dataset_of(F.col("path")))
-    replace_partitions(landing, f"{out_root}/landing", ["dataset"], touched, ["adsh"])
-    replace_partitions(quarantine, f"{out_root}/quarantine", ["dataset"], touched, ["path"])
+    replace_partitions(landing, f"{out_root}/landing", ["dataset"], touched, ["adsh"],
+                       present=docsrc.parse_documents(state).select("dataset"))
+    replace_partitions(quarantine, f"{out_root}/quarantine", ["dataset"], touched, ["path"],
+                       present=quarantine.select("dataset"))
 
     stored_landing = spark.read.parquet(f"{out_root}/landing").where(F.col("dataset").isin(touched))
     numbered = warehouse.landing_with_offsets(
         stored_landing.select(*LANDING_COLUMNS).withColumnRenamed("secyear", "year")
         .withColumnRenamed("secquarter", "quarter").drop("id"))
-    replace_partitions(warehouse.main_table(numbered), f"{out_root}/main", ["dataset"], touched, ["main_id"])
+    # Filled partitions read off the stored landing rows rather than by rebuilding the tables twice.
+    filled = None
+    for s in ("bs", "cf", "ic"):
+        part = stored_landing.where(F.size(s) > 0).select("dataset", F.lit(s).alias("statement"))
+        filled = part if filled is None else filled.unionByName(part)
+    replace_partitions(warehouse.main_table(numbered), f"{out_root}/main", ["dataset"], touched, ["main_id"],
+                       present=stored_landing.select("dataset"))
     replace_partitions(warehouse.statement_facts(numbered), f"{out_root}/facts", ["dataset", "statement"], touched,
-                       ["item_id"])
+                       ["item_id"], present=filled)
     main, facts = read_statement_tables(spark, out_root)
     checks.check_summary(main, facts).write.mode("overwrite").parquet(f"{out_root}/check_summary")
     return touched
