@@ -7,10 +7,10 @@ a single task; one drop may hold a third of all rows.  Instead:
    contiguous slice of the global order (hot groups span many partitions);
 2. sort within partitions, stamp each row with its partition id and a
    monotonically increasing id, and checkpoint, which fixes those values;
-3. number rows inside each (partition, group) slice with a window whose
-   partitions are bounded by the range partition size;
-4. compute each slice's starting offset from a per-(partition, group) count
-   table.  Because slices are contiguous, that table has at most
+3. a group's rows are consecutive within a partition, so a row's place in its
+   slice is its id less the slice's first id: no window over the rows;
+4. add each slice's starting offset from a per-(partition, group) table.
+   Because slices are contiguous, that table has at most
    ``partitions + groups`` rows, so broadcasting it is size-bounded.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerlake.session import cut_lineage
 
-_PART, _MONO, _LOCAL = "_seq_part", "_seq_mono", "_seq_local"
+_PART, _MONO = "_seq_part", "_seq_mono"
 
 
 def dense_sequence(df: DataFrame, group_cols: list[str], order_cols: list[str], name: str = "seq",
@@ -29,7 +29,7 @@ def dense_sequence(df: DataFrame, group_cols: list[str], order_cols: list[str],
 
     ``weights`` maps an output column to a numeric input column; the output is
     the sum of that column over the rows before this one in the same group
-    (0 for the first row).  ``order_cols`` must be unique within a group.
+    (0 for the first row).  Rows that tie in ``order_cols`` are numbered in any order.
     """
     weights = weights or {}
     keys = [*group_cols, *order_cols]
@@ -38,23 +38,25 @@ def dense_sequence(df: DataFrame, group_cols: list[str], order_cols: list[str],
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_MONO, F.monotonically_increasing_id()))
     ranged = cut_lineage(ranged)
-
-    local = Window.partitionBy(_PART, *group_cols).orderBy(_MONO)
-    before = local.rowsBetween(Window.unboundedPreceding, -1)
-    ranged = ranged.withColumn(_LOCAL, F.row_number().over(local))
-    for out, col in weights.items():
-        ranged = ranged.withColumn(f"_local_{out}", F.coalesce(F.sum(col).over(before), F.lit(0)))
-
-    slice_aggs = [F.count(F.lit(1)).alias("_n")] + [F.sum(col).alias(f"_sum_{out}") for out, col in weights.items()]
-    slices = ranged.groupBy(_PART, *group_cols).agg(*slice_aggs)
+    if weights:  # sums over a slice need its rows in order; a slice is bounded by its partition
+        before = Window.partitionBy(_PART, *group_cols).orderBy(_MONO).rowsBetween(Window.unboundedPreceding, -1)
+        ranged = ranged.withColumns({f"_local_{out}": F.coalesce(F.sum(col).over(before), F.lit(0))
+                                     for out, col in weights.items()})
+
+    slices = ranged.groupBy(_PART, *group_cols).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(_MONO).alias("_first"),
+        *[F.sum(col).alias(f"_sum_{out}") for out, col in weights.items()])
     prior = Window.partitionBy(*group_cols).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.select(
-        _PART, *group_cols,
-        F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_n0"),
+        F.col(_PART).alias("_slice"), *[F.col(c).alias(f"_of_{c}") for c in group_cols],
+        (F.coalesce(F.sum("_n").over(prior), F.lit(0)) - F.col("_first") + 1).alias("_n0"),
         *[F.coalesce(F.sum(f"_sum_{out}").over(prior), F.lit(0)).alias(f"_off_{out}") for out in weights])
 
-    numbered = ranged.join(F.broadcast(offsets), [_PART, *group_cols])
-    numbered = numbered.withColumn(name, (F.col("_n0") + F.col(_LOCAL)).cast("long"))
+    same_slice = F.col(_PART) == F.col("_slice")
+    for c in group_cols:
+        same_slice = same_slice & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    numbered = ranged.join(F.broadcast(offsets), same_slice)
+    numbered = numbered.withColumn(name, (F.col("_n0") + F.col(_MONO)).cast("long"))
     for out in weights:
         numbered = numbered.withColumn(out, (F.col(f"_off_{out}") + F.col(f"_local_{out}")).cast("long"))
     return numbered.select(*df.columns, name, *weights)
