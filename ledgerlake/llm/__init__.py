@@ -5,10 +5,3 @@ Every module holds one operator on a DataFrame of documents (``doc_id``,
 tables.  Operators that need more than SQL expressions run Arrow batches in
 Python on the executors.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Functions of this package travel to the executors by value, so a cluster needs no installed copy of it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,10 +5,14 @@ Folders hold ``documents``, ``benchmark`` and ``labels`` as Parquet tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerlake.llm import decontaminate, mixing, quality_model, sharding, simhash
+from ledgerlake.llm import (decontaminate, mixing, personal_data, quality_model, quality_rules, sharding, simhash,
+                            token_files)
 from ledgerlake.llm.texts import stored
+from ledgerlake.session import checkpoint_dir
 from ledgerlake.sources.tables import read_table
 
 
@@ -56,3 +60,32 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.assign_shards(docs, shards=16, carry=["doc_id", "text_crc32"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the measures behind the quality rules, and whether base and certified rules keep it."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    measured = stored(quality_rules.measure_texts(docs).drop("text"), "text-measures")
+    cutoffs = quality_rules.certified_cutoffs(measured, read_table(spark, folder, "labels"))
+    return quality_rules.judge(measured, cutoffs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def token_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all texts as token files and read them back: per document its place, length and checksum."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    root = token_files.token_folder(checkpoint_dir(spark))
+    manifest = token_files.write_token_files(docs, root, tokenizer, end_id=1, by_word=True)
+    return token_files.read_token_files(manifest, summary=True)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: counts of plain identifiers, a digest of their spans, and all spans, disguised ones included."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs)
+    plain = F.filter("personal_data", lambda s: ~s["disguised"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter(plain, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"),
+                        listed("personal_data").alias("spans"))
