@@ -20,24 +20,34 @@ from ledgerlake.sources.files import open_store, qualified
 INDEX_MAGIC, SEEK_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 CHECKSUMS = 0x80  # flag in the seek table's footer
 MANIFEST = "part int, path string, documents long, tokens long"
-#: Words whose ids one task remembers before it starts afresh.
-CACHED_WORDS = 500_000
+#: Words whose ids a Python worker remembers before it starts afresh.
+CACHED_WORDS = 800_000
 
 
 def word_encoder(tokenizer_json: str, by_word: bool):
     """A function from texts to their ids as bytes; NULL counts as the empty text.
 
     ``by_word`` encodes every distinct word once.  That is exact for tokenizers
-    that drop white space and never join what it separates; for others the whole text is encoded.
+    that drop white space and part letters from commas and full stops; for
+    others the whole text is encoded.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-    import numpy as np
+    from struct import pack
+
     from tokenizers import Tokenizer
 
     tokenizer, known = Tokenizer.from_str(tokenizer_json), {}
+    folds_case = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("AZ") == "az"
 
     def ids(texts):
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [pack(f"<{len(e.ids)}I", *e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def plain(word):
+        """The word without commas and full stops at its end, and these."""
+        stem = word.rstrip(b",.")
+        if not stem[-1:].isalpha() or b"<" in word:
+            return word, b""
+        return stem.lower() if folds_case else stem, word[len(stem):]
 
     def encode(texts):
         if not by_word:
@@ -45,9 +55,11 @@ def word_encoder(tokenizer_json: str, by_word: bool):
         words = [(t or "").encode("utf-8").split() for t in texts]
         if len(known) > CACHED_WORDS:
             known.clear()
-        new = list({w for ws in words for w in ws if w not in known})
-        known.update(zip(new, ids([w.decode("utf-8") for w in new])))
-        return [b"".join([known[w] for w in ws]) for ws in words]
+        new = {w: plain(w) for w in set().union(*words).difference(known)}
+        parts = list({p for pair in new.values() for p in pair}.difference(known))
+        known.update(zip(parts, ids([p.decode("utf-8") for p in parts])))
+        known.update({w: known[stem] + known[end] for w, (stem, end) in new.items()})
+        return [b"".join(map(known.__getitem__, ws)) for ws in words]
 
     return encode
 
@@ -62,7 +74,8 @@ def write_token_files(docs: DataFrame, root: str, tokenizer: str, end_id: int =
     """
     spark = docs.sparkSession
     with open(tokenizer, encoding="utf-8") as file:
-        shared = spark.sparkContext.broadcast(file.read())
+        # Every Python worker has its own copy of this list and keeps its encoder there from task to task.
+        shared = spark.sparkContext.broadcast([file.read()])
     root = qualified(spark, root)
 
     def write(batches):
@@ -74,7 +87,10 @@ def write_token_files(docs: DataFrame, root: str, tokenizer: str, end_id: int =
         from pyspark import TaskContext
         from xxhash import xxh64_intdigest
 
-        encode, end = word_encoder(shared.value, by_word), struct.pack("<I", end_id)
+        kept = shared.value
+        if len(kept) == 1:
+            kept.append(word_encoder(kept[0], by_word))
+        encode, end = kept[1], struct.pack("<I", end_id)
         compressor, task = zstandard.ZstdCompressor(level=3), TaskContext.get()
         store, folder = open_store(root)
         store.create_dir(folder, recursive=True)
