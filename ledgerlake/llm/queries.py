@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerlake.llm import (decontaminate, mixing, personal_data, quality_model, quality_rules, sharding, simhash,
+from ledgerlake.llm import (decontaminate, line_dedup, mixing, personal_data, quality_model, quality_rules, sharding, simhash,
                             token_files)
 from ledgerlake.llm.texts import stored
 from ledgerlake.session import checkpoint_dir
@@ -86,6 +86,18 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     found = personal_data.find_personal_data(docs)
     plain = F.filter("personal_data", lambda s: ~s["disguised"])
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter(plain, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    of_kind = lambda kind: F.filter(plain, lambda s: s["kind"] == kind)
+    counts = [F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"),
                         listed("personal_data").alias("spans"))
+
+
+def repeated_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its lines, and the positions of those that repeat an earlier line up to one change."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = line_dedup.repeated_lines(docs, edits=1).groupBy("doc_id").agg(F.first("repeated").alias("repeated"))
+    lines = docs.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"))
+    positions = F.coalesce("repeated", F.array().cast("array<int>"))
+    return lines.join(found, "doc_id", "left").select(
+        "doc_id", F.greatest("n_lines", F.lit(0)).alias("n_lines"), F.size(positions).cast("long").alias("n_repeated"),
+        positions.alias("repeated"))
