@@ -29,15 +29,30 @@ def numeric_text(text: Column) -> Column:
 def whole_number(text: Column) -> Column:
     """Numeric text truncated toward zero as bigint; NULL when not numeric or out of range.
 
-    -12.9 gives -12, 0.75 gives 0, 1e20 gives NULL.
+    -12.9 gives -12, 0.75 gives 0, 1e20 gives NULL.  The text itself is cut, so no digit is ever rounded up.
     """
-    return numeric_text(text).try_cast("decimal(38,18)").try_cast("bigint")
+    number = numeric_text(text)
+    plain = F.regexp_replace(number, r"\..*$", "")
+    whole = F.when(plain.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(plain.try_cast("bigint"))
+    return F.when(number.rlike("[eE]"), _scaled_whole(number)).otherwise(whole)
+
+
+def _scaled_whole(number: Column) -> Column:
+    """Whole part of a number with an exponent: its digits up to where the exponent moves the point."""
+    before = F.regexp_extract(number, r"^[+-]?([0-9]*)", 1)
+    digits = F.concat(before, F.regexp_extract(number, r"\.([0-9]*)", 1))
+    leading = F.regexp_replace(digits, "^0+", "")
+    power = F.regexp_extract(number, r"[eE]([+-]?[0-9]+)$", 1)
+    point = F.length(before) + power.try_cast("bigint") - F.length(digits) + F.length(leading)
+    sign = F.when(number.startswith("-"), "-").otherwise("")
+    return (F.when((leading == "") | (point <= 0) | (point.isNull() & power.startswith("-")), F.lit(0).cast("bigint"))
+            .when(point <= 19, F.concat(sign, F.rpad(F.substring(leading, F.lit(1), point.cast("int")), point.cast("int"), "0"))
+                  .try_cast("bigint")))
 
 
 def exact_number(text: Column) -> Column:
     """Numeric text rounded half away from zero to decimal(28,4); NULL when it does not fit."""
-    # decimal(38,14) keeps the 24 integer digits decimal(28,4) can hold.
-    return F.round(numeric_text(text).try_cast("decimal(38,14)"), 4).try_cast("decimal(28,4)")
+    return numeric_text(text).try_cast("decimal(28,4)")
 
 
 def fiscal_year(text: Column) -> Column:

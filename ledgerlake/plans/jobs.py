@@ -13,7 +13,7 @@ from ledgerlake.operators import checks, stats, warehouse
 from ledgerlake.operators.documents import DOCUMENT_COLUMNS
 from ledgerlake.options import DEFAULT, ConvertOptions
 from ledgerlake.plans.convert import Conversion, convert
-from ledgerlake.plans.store import (fresh_folder, replace_partitions, write_document_files,
+from ledgerlake.plans.store import (fresh_folder, replace_partitions, stored_datasets, write_document_files,
                                     write_partitioned)
 from ledgerlake.schemas import FACT_COLUMNS, LANDING_COLUMNS, MAIN_COLUMNS
 from ledgerlake.sources import documents as docsrc
@@ -43,13 +43,13 @@ def export_conversion(conv: Conversion, out_root: str, json_files: bool = True,
                .select(*DOCUMENT_COLUMNS))
     if json_files:
         manifest = write_document_files(conv.serialize_documents_of(written), f"{out_root}/exportFiles")
-        manifest.write.mode("overwrite").parquet(f"{out_root}/export_manifest")
+        write_partitioned(manifest, f"{out_root}/export_manifest", ["dataset"])
     replace_partitions(conv.rejected, f"{out_root}/rejected", ["dataset"], datasets, ["adsh"],
                        present=conv.rejected.select("dataset"))
     # Items kept are counted from the written documents, not by converting again.
     kept = written.groupBy("dataset").agg(F.sum(F.size("bs") + F.size("cf") + F.size("ic")).cast("long").alias("items"))
     summary = stats.dataset_summary(conv.raw.submissions, conv.classified, kept)
-    summary.write.mode("overwrite").parquet(f"{out_root}/dataset_summary")
+    write_partitioned(summary, f"{out_root}/dataset_summary", ["dataset"])
     return written
 
 
@@ -80,14 +80,15 @@ def load_landing(files: DataFrame, out_root: str, datasets: list[str] | None = N
     landing = warehouse.landing_from_documents(docsrc.parse_documents(current))
     quarantine = docsrc.quarantine_documents(files).withColumn(
         "dataset", F.coalesce(F.element_at(F.split("path", "/"), -2), F.lit("")))
-    if datasets is None:
-        write_partitioned(landing, f"{out_root}/landing", ["dataset"], ["adsh"])
-        write_partitioned(quarantine, f"{out_root}/quarantine", ["dataset"], ["path"])
-    else:
-        parsed = docsrc.parse_documents(current).select("dataset")
-        replace_partitions(landing, f"{out_root}/landing", ["dataset"], datasets, ["adsh"], present=parsed)
-        replace_partitions(quarantine, f"{out_root}/quarantine", ["dataset"], datasets, ["path"],
-                           present=quarantine.select("dataset"))
+    parsed = docsrc.parse_documents(current).select("dataset")
+    replaced = datasets
+    if replaced is None:  # a full load replaces whatever is stored or arrives; one entry per quarterly drop
+        arriving = {r["dataset"] for r in parsed.union(quarantine.select("dataset")).distinct().collect()}
+        replaced = sorted(arriving | stored_datasets(spark, f"{out_root}/landing")
+                          | stored_datasets(spark, f"{out_root}/quarantine"))
+    replace_partitions(landing, f"{out_root}/landing", ["dataset"], replaced, ["adsh"], present=parsed)
+    replace_partitions(quarantine, f"{out_root}/quarantine", ["dataset"], replaced, ["path"],
+                       present=quarantine.select("dataset"))
     stored = spark.read.parquet(f"{out_root}/landing").select(*LANDING_COLUMNS)
     return stored if datasets is None else stored.where(F.col("dataset").isin(datasets))
 
@@ -100,9 +101,9 @@ def write_statement_tables(landing: DataFrame, out_root: str, datasets: list[str
     """Build ``main`` and the fact table from landing rows, write them, then run the checks.
 
     ``main/`` is partitioned by dataset and ``facts/`` by dataset and statement,
-    with ``bs``, ``cf`` and ``ic`` views.  With ``datasets`` given, exactly
-    those datasets are replaced as a whole (a statement that became empty
-    loses its old rows); without, the tables are written anew.
+    with ``bs``, ``cf`` and ``ic`` views.  The given datasets, or without
+    ``datasets`` all that are stored or in ``landing``, are replaced as a whole:
+    a statement that became empty loses its old rows.
     Verdicts go to ``check_summary/``.  Returns the written facts.
     """
     spark = landing.sparkSession
@@ -111,18 +112,15 @@ def write_statement_tables(landing: DataFrame, out_root: str, datasets: list[str
     main = warehouse.main_table(numbered)
     facts = warehouse.statement_facts(numbered)
     if datasets is None:
-        write_partitioned(main, f"{out_root}/main", ["dataset"], ["main_id"])
-        write_partitioned(facts, f"{out_root}/facts", ["dataset", "statement"], ["item_id"])
-    else:
-        # Filled partitions read off the landing rows: a statement has items iff some array is non-empty.
-        filled = None
-        for s in ("bs", "cf", "ic"):
-            part = landing.where(F.size(s) > 0).select("dataset", F.lit(s).alias("statement"))
-            filled = part if filled is None else filled.unionByName(part)
-        replace_partitions(main, f"{out_root}/main", ["dataset"], datasets, ["main_id"],
-                           present=landing.select("dataset"))
-        replace_partitions(facts, f"{out_root}/facts", ["dataset", "statement"], datasets, ["item_id"],
-                           present=filled)
+        arriving = {r["dataset"] for r in landing.select("dataset").distinct().collect()}
+        datasets = sorted(arriving | stored_datasets(spark, f"{out_root}/main"))
+    # Filled partitions read off the landing rows: a statement has items iff some array is non-empty.
+    filled = None
+    for s in ("bs", "cf", "ic"):
+        part = landing.where(F.size(s) > 0).select("dataset", F.lit(s).alias("statement"))
+        filled = part if filled is None else filled.unionByName(part)
+    replace_partitions(main, f"{out_root}/main", ["dataset"], datasets, ["main_id"], present=landing.select("dataset"))
+    replace_partitions(facts, f"{out_root}/facts", ["dataset", "statement"], datasets, ["item_id"], present=filled)
     stored_main, stored_facts = read_statement_tables(spark, out_root)
     checks.check_summary(stored_main, stored_facts).write.mode("overwrite").parquet(f"{out_root}/check_summary")
     return stored_facts

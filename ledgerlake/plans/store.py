@@ -111,7 +111,7 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], data
 
 
 def _stored_partitions(spark: SparkSession, path: str, partition_cols: list[str], datasets: list[str]):
-    """Partition value tuples stored under ``path`` for the listed datasets (folder names ``col=value``)."""
+    """Partition value tuples stored under ``path`` for the listed datasets, or for all if ``datasets`` is None."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(path)
@@ -126,7 +126,7 @@ def _stored_partitions(spark: SparkSession, path: str, partition_cols: list[str]
                 name = status.getPath().getName()
                 if status.isDirectory() and name.startswith(f"{col}="):
                     value = name[len(col) + 1:]
-                    if depth == 0 and value not in datasets:
+                    if depth == 0 and datasets is not None and value not in datasets:
                         continue
                     deeper.append((values + (value,), status.getPath()))
         found = deeper
@@ -136,8 +136,9 @@ def _stored_partitions(spark: SparkSession, path: str, partition_cols: list[str]
 def write_csv(df: DataFrame, path: str) -> None:
     """UTF-8 CSV with a header, commas, RFC-4180 quoting, NULL as an empty field."""
     (df.write.mode("overwrite").option("header", "true").option("quote", '"').option("escape", '"')
-     .option("nullValue", "").option("emptyValue", '""').option("encoding", "UTF-8").csv(path))
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").option("nullValue", "").option("emptyValue", '""').option("encoding", "UTF-8").csv(path))
 
 
-def write_json_lines(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+def stored_datasets(spark: SparkSession, path: str) -> set[str]:
+    """The datasets that a stored table has partitions of."""
+    return {values[0] for values in _stored_partitions(spark, path, ["dataset"], None)}

@@ -25,7 +25,10 @@ def current_versions(files: DataFrame) -> DataFrame:
 def _classified(current: DataFrame) -> DataFrame:
     is_json_name = F.col("path").endswith(".json")
     trimmed = F.regexp_replace(F.col("content"), r"^\s+", "")
-    is_object = trimmed.startswith("{") & F.try_parse_json(F.col("content")).isNotNull()
+    # The parser ignores what follows a complete value.  Inside an array and inside an object, such a rest breaks at
+    # least one of the two.
+    wrapped = [F.try_parse_json(F.concat(F.lit(a), F.col("content"), F.lit(b))) for a, b in (("[", "]"), ('{"d":', "}"))]
+    is_object = trimmed.startswith("{") & wrapped[0].isNotNull() & wrapped[1].isNotNull()
     reason = F.when(~is_json_name, "name").when(~F.coalesce(is_object, F.lit(False)), "parse")
     return current.withColumn("reason", reason)
 

@@ -13,18 +13,12 @@ BLANKS = " \t\n\x0b\f\r"
 
 
 def expected_whole(text):
-    if text is None:
-        return None
-    trimmed = text.strip(BLANKS)
+    """The number truncated toward zero, if it is numeric and fits 64 bits."""
+    trimmed = (text or "").strip(BLANKS)
     if not re.fullmatch(NUMERIC_PATTERN.strip("^$"), trimmed):
         return None
-    try:
-        with localcontext() as ctx:
-            ctx.prec = 200
-            value = Decimal(trimmed).quantize(Decimal("1e-18"), rounding=ROUND_HALF_UP)
-    except InvalidOperation:
-        return None
-    if abs(value) >= Decimal(10) ** 20:
+    value = Decimal(trimmed)
+    if value.adjusted() > 30 and value:
         return None
     whole = int(value)
     return whole if -2 ** 63 <= whole < 2 ** 63 else None
@@ -39,10 +33,7 @@ def expected_exact(text):
     try:
         with localcontext() as ctx:
             ctx.prec = 200
-            value = Decimal(trimmed).quantize(Decimal("1e-14"), rounding=ROUND_HALF_UP)
-            if abs(value) >= Decimal(10) ** 24:
-                return None
-            value = value.quantize(Decimal("1e-4"), rounding=ROUND_HALF_UP)
+            value = Decimal(trimmed).quantize(Decimal("1e-4"), rounding=ROUND_HALF_UP)
     except InvalidOperation:
         return None
     return value if abs(value) < Decimal(10) ** 24 else None
@@ -70,3 +61,12 @@ def test_whole_and_exact_values_match_python(spark, batch):
     for i, v in enumerate(batch):
         assert got[i][0] == expected_whole(v), v
         assert got[i][1] == expected_exact(v), v
+
+
+def test_no_digit_is_rounded_before_it_counts(spark):
+    rows = ["0.9999999999999999999", "-7.99999999999999999999", "0.000049999999999999999", "9223372036854775807.9",
+            "0.00012345e7", "-12e-1", "1e20", "0e99999999999", "1e-99999999999", "+.5"]
+    got = spark.createDataFrame([(x,) for x in rows], "v string").select(
+        "v", whole_number(F.col("v")).alias("whole"), exact_number(F.col("v")).alias("exact")).collect()
+    assert [r.whole for r in got] == [0, -7, 0, 9223372036854775807, 1234, -1, None, 0, 0, 0]
+    assert got[2].exact == Decimal("0.0000")
