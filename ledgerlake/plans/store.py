@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlake.session import checkpoint_dir
+from ledgerlake.sources.files import open_store, qualified
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
@@ -27,21 +28,13 @@ def write_document_files(serialized: DataFrame, root: str) -> DataFrame:
     idempotent (same name, same bytes), so a retried task is harmless.  Names
     that would escape the folder are refused.  Files of filings no longer
     produced are not removed; write a rebuilt drop to a fresh root to replace it.
-    The batch function is self-contained so executors need not import this package.
     """
-    root = root.rstrip("/")
+    root = qualified(serialized.sparkSession, root)
 
     def write(batches):
-        from urllib.parse import urlparse
-
         import pandas
-        from pyarrow import fs
 
-        parsed = urlparse(root)
-        if parsed.scheme in ("", "file"):
-            filesystem, base = fs.LocalFileSystem(), parsed.path if parsed.scheme else root
-        else:
-            filesystem, base = fs.FileSystem.from_uri(root)
+        filesystem, base = open_store(root)
 
         def safe(part):
             return bool(part) and part not in (".", "..") and "/" not in part and "\\" not in part
