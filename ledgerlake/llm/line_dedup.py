@@ -5,7 +5,8 @@ line is cut into ``edits + 1`` segments: whatever the changes are, one segment i
 left whole.  Segments are indexed with the line's length and their number.  Each
 line then looks up those of its own substrings that could be such a segment of a
 line of the same or a slightly smaller length, at the few shifts that leave enough changes for
-both sides.  Candidates are verified with a banded edit distance.
+both sides.  A candidate's letter counts must be close too, which keeps lines that
+differ by a word from pairing up by the thousand; the rest is verified with a banded edit distance.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from ledgerlake.llm.texts import pack, stored, text_key, unpack
 
 #: Shorter lines are ordinary fragments; they are neither compared nor dropped.
 LEAST_CHARS = 20
+#: Groups of letters counted per line; one change moves each count by one at most.
+LETTERS = ("ae", "io", "nr", "st")
 
 
 def line_table(docs: DataFrame) -> DataFrame:
@@ -30,8 +33,17 @@ def line_table(docs: DataFrame) -> DataFrame:
         "place", (document * F.lit(2**31).cast("decimal(10,0)") + F.col("pos")).cast("decimal(30,0)"))
 
 
+def letter_counts(line: str = "line") -> Column:
+    """The counts of ``LETTERS`` in a line, 16 bits each, in one number."""
+    count = lambda group: F.least(F.length(line) - F.length(F.translate(line, group, "")), F.lit(0x7FFF)).cast("long")
+    return sum((F.shiftleft(count(group), 16 * i) for i, group in enumerate(LETTERS)), F.lit(0).cast("long"))
+
+
 def close_lines(lines: DataFrame, edits: int = 1) -> DataFrame:
-    """Links ``(a, b)`` between distinct lines ``(key, line)`` that at most ``edits`` changes turn into each other."""
+    """Links ``(a, b)`` between distinct lines that at most ``edits`` changes turn into each other.
+
+    ``lines`` has the columns ``key``, ``line`` and ``letters``, its :func:`letter_counts`.
+    """
     size = F.length("line")
 
     def segment(length: Column, i: int) -> tuple[Column, Column]:
@@ -49,9 +61,14 @@ def close_lines(lines: DataFrame, edits: int = 1) -> DataFrame:
             for shift in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1):
                 inside = (start + shift >= 0) & (start + shift + count <= size)
                 probes.append(F.when(inside, entry(size - less, i, start + shift, count)))
-    indexed = lines.select(F.col("key").alias("a"), F.explode(index).alias("entry"))
-    probing = lines.select(F.col("key").alias("b"), F.explode(F.array_distinct(F.array_compact(F.array(*probes)))).alias("entry"))
-    pairs = indexed.join(probing, "entry").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    indexed = lines.select(F.col("key").alias("a"), F.col("letters").alias("x"), F.explode(index).alias("entry"))
+    probing = lines.select(F.col("key").alias("b"), F.col("letters").alias("y"),
+                           F.explode(F.array_distinct(F.array_compact(F.array(*probes)))).alias("entry"))
+    alike = F.col("a") != F.col("b")
+    for i in range(len(LETTERS)):
+        x, y = (F.shiftright(side, 16 * i).bitwiseAND(F.lit(0xFFFF).cast("long")) for side in ("x", "y"))
+        alike = alike & (F.abs(x - y) <= edits)
+    pairs = indexed.join(probing, "entry").where(alike).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     texts = lambda side: lines.select(F.col("key").alias(side), F.col("line").alias(f"line_{side}"))
     both = pairs.join(texts("a"), "a").join(texts("b"), "b")
     return both.where(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b")
@@ -64,8 +81,8 @@ def repeated_lines(docs: DataFrame, edits: int = 1) -> DataFrame:
     Lines linked over others count as repeats of the first.  Documents without repeats have no row.
     """
     distinct = stored(line_table(docs).groupBy("line").agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("n"))
-                      .select(F.xxhash64("line").alias("key"), "line", "place", "n"), "distinct-lines")
-    groups = connected_components(close_lines(distinct.select("key", "line"), edits)).withColumnRenamed("node", "key")
+                      .select(F.xxhash64("line").alias("key"), "line", letter_counts().alias("letters"), "place", "n"), "distinct-lines")
+    groups = connected_components(close_lines(distinct.select("key", "line", "letters"), edits)).withColumnRenamed("node", "key")
     known = distinct.select("key", "place", "n").join(groups, "key", "left")
     firsts = known.where("component IS NOT NULL").groupBy("component").agg(F.min("place").alias("first"))
     repeats = stored(known.where("n > 1 OR component IS NOT NULL").join(firsts, "component", "left")

@@ -20,13 +20,13 @@ def test_links_equal_all_pairs_within_the_distance(spark, edits):
     rnd = random.Random(12)
     lines = set()
     for _ in range(25):
-        line = [rnd.choice("abé ") for _ in range(rnd.choice([20, 21, 22, 33]))]
+        line = [rnd.choice("aenobé ") for _ in range(rnd.choice([20, 21, 22, 33]))]
         for _ in range(6):
             lines.add("".join(line))
             at, kind = rnd.randrange(len(line)), rnd.randrange(3)
-            line[at:at + (kind != 0)] = [] if kind == 1 else [rnd.choice("xyz")]
+            line[at:at + (kind != 0)] = [] if kind == 1 else [rnd.choice("xies")]
     lines = sorted(x for x in lines if len(x) >= 20)
-    table = spark.createDataFrame(list(enumerate(lines)), "key long, line string")
+    table = spark.createDataFrame(list(enumerate(lines)), "key long, line string").withColumn("letters", line_dedup.letter_counts())
     got = {(r["a"], r["b"]) for r in line_dedup.close_lines(table, edits).collect()}
     assert got == {(i, j) for j in range(len(lines)) for i in range(j) if distance(lines[i], lines[j]) <= edits}
 
