@@ -127,7 +127,7 @@ def finder():
         plain = plain_spans(text)
         lower = text.lower()
         foreign = not text.isascii() and odd.search(text)
-        if not (foreign or "dot" in lower or "at]" in lower or "at)" in lower or "at}" in lower or "at>" in lower
+        if not (foreign or "dot" in lower and re.search(r"\bdot\b", lower) or "at]" in lower or "at)" in lower or "at}" in lower or "at>" in lower
                 or "at " in lower and re.search(r"[\[({<]\s{0,3}at\s", lower) or re.search(r"[\[({<]\s{0,3}[.@]\s{0,3}[\])}>]", text)
                 or _SPELLED.search(lower)):
             return plain, []
