@@ -18,8 +18,8 @@ from ledgerlake.llm.texts import pack, stored, text_key, unpack
 
 #: Shorter lines are ordinary fragments; they are neither compared nor dropped.
 LEAST_CHARS = 20
-#: Groups of letters counted per line; one change moves each count by one at most.
-LETTERS = ("ae", "io", "nr", "st")
+#: Letters counted per line; one change moves each count by one at most.
+LETTERS = ("e", "a", "n", "t")
 
 
 def line_table(docs: DataFrame) -> DataFrame:
@@ -35,16 +35,18 @@ def line_table(docs: DataFrame) -> DataFrame:
 
 def letter_counts(line: str = "line") -> Column:
     """The counts of ``LETTERS`` in a line, 16 bits each, in one number."""
-    count = lambda group: F.least(F.length(line) - F.length(F.translate(line, group, "")), F.lit(0x7FFF)).cast("long")
-    return sum((F.shiftleft(count(group), 16 * i) for i, group in enumerate(LETTERS)), F.lit(0).cast("long"))
+    # The letters take one byte each, so bytes count them without a walk over the characters.
+    without = lambda letter: F.octet_length(F.replace(F.col(line), F.lit(letter), F.lit("")))
+    count = lambda letter: F.least(F.octet_length(line) - without(letter), F.lit(0x7FFF)).cast("long")
+    return sum((F.shiftleft(count(letter), 16 * i) for i, letter in enumerate(LETTERS)), F.lit(0).cast("long"))
 
 
 def close_lines(lines: DataFrame, edits: int = 1) -> DataFrame:
     """Links ``(a, b)`` between distinct lines that at most ``edits`` changes turn into each other.
 
-    ``lines`` has the columns ``key``, ``line`` and ``letters``, its :func:`letter_counts`.
+    ``lines`` has the columns ``key``, ``line``, ``size``, its characters, and ``letters``, its :func:`letter_counts`.
     """
-    size = F.length("line")
+    size = F.col("size")
 
     def segment(length: Column, i: int) -> tuple[Column, Column]:
         start = F.floor(length * i / (edits + 1)).cast("int")
@@ -81,8 +83,10 @@ def repeated_lines(docs: DataFrame, edits: int = 1) -> DataFrame:
     Lines linked over others count as repeats of the first.  Documents without repeats have no row.
     """
     distinct = stored(line_table(docs).groupBy("line").agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("n"))
-                      .select(F.xxhash64("line").alias("key"), "line", letter_counts().alias("letters"), "place", "n"), "distinct-lines")
-    groups = connected_components(close_lines(distinct.select("key", "line", "letters"), edits)).withColumnRenamed("node", "key")
+                      .select(F.xxhash64("line").alias("key"), "line", F.length("line").alias("size"),
+                              letter_counts().alias("letters"), "place", "n"), "distinct-lines")
+    lines = distinct.select("key", "line", "size", "letters")
+    groups = connected_components(close_lines(lines, edits)).withColumnRenamed("node", "key")
     known = distinct.select("key", "place", "n").join(groups, "key", "left")
     firsts = known.where("component IS NOT NULL").groupBy("component").agg(F.min("place").alias("first"))
     repeats = stored(known.where("n > 1 OR component IS NOT NULL").join(firsts, "component", "left")

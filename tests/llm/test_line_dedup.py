@@ -26,7 +26,8 @@ def test_links_equal_all_pairs_within_the_distance(spark, edits):
             at, kind = rnd.randrange(len(line)), rnd.randrange(3)
             line[at:at + (kind != 0)] = [] if kind == 1 else [rnd.choice("xies")]
     lines = sorted(x for x in lines if len(x) >= 20)
-    table = spark.createDataFrame(list(enumerate(lines)), "key long, line string").withColumn("letters", line_dedup.letter_counts())
+    table = spark.createDataFrame(list(enumerate(lines)), "key long, line string").select(
+        "*", F.length("line").alias("size"), line_dedup.letter_counts().alias("letters"))
     got = {(r["a"], r["b"]) for r in line_dedup.close_lines(table, edits).collect()}
     assert got == {(i, j) for j in range(len(lines)) for i in range(j) if distance(lines[i], lines[j]) <= edits}
 
