@@ -67,9 +67,15 @@ def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, most: float = 3.0
 
 
 def _hypergeometric(total: Column, marked: Column, drawn: Column, uniform: Column) -> Column:
-    """How many of ``drawn`` balls out of ``total`` are among the ``marked`` ones: the quantile at ``uniform``."""
-    low = F.greatest(F.lit(0).cast("long"), drawn + marked - total)
-    high = F.least(drawn, marked)
+    """How many of ``drawn`` balls out of ``total`` are among the ``marked`` ones: the quantile at ``uniform``.
+
+    Only counts near the mean are visited.  All others together are less likely than the
+    smallest ``uniform``, so the work grows with the root of the number of balls.
+    """
+    share = marked / F.greatest(total, F.lit(1))
+    mean, reach = drawn * share, 12 * F.sqrt(drawn * share * (1 - share)) + 60
+    low = F.greatest(F.lit(0).cast("long"), drawn + marked - total, F.floor(mean - reach))
+    high = F.least(drawn, marked, F.ceil(mean + reach))
     steps = F.when(high > low, F.sequence(low + 1, high)).otherwise(F.array().cast("array<long>"))
 
     def weight(logged: Column, k: Column) -> Column:  # log weight of k from that of k - 1
