@@ -1,16 +1,19 @@
 """Line deduplication with an edit join, in SQL expressions only.
 
-Equal lines collapse first.  To find pairs within ``edits`` changes, each distinct
-line is cut into ``edits + 1`` segments: whatever the changes are, one segment is
-left whole.  Segments are indexed with the line's length and their number.  Each
-line then looks up those of its own substrings that could be such a segment of a
-line of the same or a slightly smaller length, at the few shifts that leave enough changes for
-both sides.  A candidate's letter counts must be close too, which keeps lines that
-differ by a word from pairing up by the thousand; the rest is verified with a banded edit distance.
+Equal lines collapse first.  Copied lines mostly differ by a changed word, so longer
+lines may differ by more characters (``CHANGES``).  To find pairs within ``n`` changes,
+``n + 1`` segments are cut from each distinct line, half of them counted from its start
+and half from its end: whatever the changes are, one segment is left whole, with no more
+changes on its outer side than there are segments.  Each line then looks up those of its
+own substrings that could be such a segment of a line that is not longer.  A candidate's
+letter counts must be close too, which keeps lines that differ by more from pairing up by
+the thousand; the rest is verified with a banded edit distance.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerlake.llm.components import connected_components
@@ -18,8 +21,12 @@ from ledgerlake.llm.texts import pack, stored, text_key, unpack
 
 #: Shorter lines are ordinary fragments; they are neither compared nor dropped.
 LEAST_CHARS = 20
-#: Letters counted per line; one change moves each count by one at most.
-LETTERS = ("e", "a", "n", "t")
+#: Changes allowed between two lines, by the characters that the shorter one has at least.
+CHANGES = {20: 1, 40: 4, 60: 6, 160: 8}
+#: Lines of these lengths and more get longer segments, which fewer other lines share.
+STEPS = (20, 30, 40, 50, 60, 80, 110, 160, 230, 320, 450, 640, 1000, 2000)
+#: Letters counted per line; one change adds one to one count at most, and takes one from one at most.
+LETTERS = ("e", "a", "n", "t", "i", "o", "r", " ")
 
 
 def line_table(docs: DataFrame) -> DataFrame:
@@ -34,51 +41,72 @@ def line_table(docs: DataFrame) -> DataFrame:
 
 
 def letter_counts(line: str = "line") -> Column:
-    """The counts of ``LETTERS`` in a line, 16 bits each, in one number."""
+    """The counts of ``LETTERS`` in a line, up to 255 and 8 bits each, in one number."""
     # The letters take one byte each, so bytes count them without a walk over the characters.
     without = lambda letter: F.octet_length(F.replace(F.col(line), F.lit(letter), F.lit("")))
-    count = lambda letter: F.least(F.octet_length(line) - without(letter), F.lit(0x7FFF)).cast("long")
-    return sum((F.shiftleft(count(letter), 16 * i) for i, letter in enumerate(LETTERS)), F.lit(0).cast("long"))
-
-
-def close_lines(lines: DataFrame, edits: int = 1) -> DataFrame:
-    """Links ``(a, b)`` between distinct lines that at most ``edits`` changes turn into each other.
+    count = lambda letter: F.least(F.octet_length(line) - without(letter), F.lit(0xFF)).cast("long")
+    return reduce(Column.bitwiseOR, (F.shiftleft(count(letter), 8 * i) for i, letter in enumerate(LETTERS)))
+
+
+def _levels(edits: int | None) -> list[tuple[int, int, int]]:
+    """``(least, below, changes)``: the changes allowed for lines of ``least`` to ``below - 1`` characters."""
+    allowed = lambda size: CHANGES[max(n for n in CHANGES if n <= size)] if edits is None else edits
+    return [(least, below, allowed(least)) for least, below in zip(STEPS, (*STEPS[1:], 2**30))]
+
+
+def _segments(least: int, changes: int, shifted: bool) -> list[tuple[int, bool, int]]:
+    """``(number, from_end, at)`` of a level's segments, or of all places to which changes can shift them."""
+    width, places = least // (changes + 1), []
+    for number in range(changes + 1):
+        from_end = number > changes // 2
+        outside = changes - number if from_end else number
+        for shift in range(-outside, outside + 1) if shifted else (0,):
+            places.append((number, from_end, (outside + from_end) * width + shift))
+    return places
+
+
+def _entries(lines: DataFrame, edits: int | None, shifted: bool) -> DataFrame:
+    """``lines`` with ``changes`` and ``entry``, one row for each segment, or for each place where another line's may be."""
+    struct = lambda **values: F.struct(*[F.lit(v).alias(n) for n, v in values.items()])
+    levels = F.array(*[
+        F.struct(F.lit(least).alias("least"), F.lit(below + changes * shifted).alias("below"), F.lit(changes).alias("changes"),
+                 F.lit(least // (changes + 1)).alias("width"),
+                 F.array(*[struct(number=n, from_end=e, at=at) for n, e, at in _segments(least, changes, shifted)]).alias("places"))
+        for least, below, changes in _levels(edits)])
+    near = (lines.select("*", F.explode(levels).alias("level")).where("size >= level.least AND size < level.below")
+            .select("*", F.explode("level.places").alias("place")))
+    start = F.when(F.col("place.from_end"), F.col("size") - F.col("place.at")).otherwise(F.col("place.at"))
+    part = F.substring("line", start + 1, F.col("level.width"))
+    return near.where((start >= 0) & (start + F.col("level.width") <= F.col("size"))).select(
+        "key", "size", "letters", F.col("level.changes").alias("changes"),
+        F.xxhash64("level.least", "place.number", part).alias("entry"))
+
+
+def close_lines(lines: DataFrame, edits: int | None = None) -> DataFrame:
+    """Links ``(a, b)`` between distinct lines that few changes turn into each other: ``edits``, or by length as in ``CHANGES``.
 
     ``lines`` has the columns ``key``, ``line``, ``size``, its characters, and ``letters``, its :func:`letter_counts`.
+    Lines under ``STEPS[0]`` characters have no links, since one change can give them another meaning.
     """
-    size = F.col("size")
-
-    def segment(length: Column, i: int) -> tuple[Column, Column]:
-        start = F.floor(length * i / (edits + 1)).cast("int")
-        return start, F.floor(length * (i + 1) / (edits + 1)).cast("int") - start
-
-    def entry(length: Column, i: int, start: Column, count: Column) -> Column:
-        return F.xxhash64(length, F.lit(i), F.substring("line", start + 1, count))
-
-    index = F.array(*[entry(size, i, *segment(size, i)) for i in range(edits + 1)])
-    probes = []
-    for less in range(edits + 1):
-        for i in range(edits + 1):
-            start, count = segment(size - less, i)
-            for shift in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1):
-                inside = (start + shift >= 0) & (start + shift + count <= size)
-                probes.append(F.when(inside, entry(size - less, i, start + shift, count)))
-    indexed = lines.select(F.col("key").alias("a"), F.col("letters").alias("x"), F.explode(index).alias("entry"))
-    probing = lines.select(F.col("key").alias("b"), F.col("letters").alias("y"),
-                           F.explode(F.array_distinct(F.array_compact(F.array(*probes)))).alias("entry"))
-    alike = F.col("a") != F.col("b")
-    for i in range(len(LETTERS)):
-        x, y = (F.shiftright(side, 16 * i).bitwiseAND(F.lit(0xFFFF).cast("long")) for side in ("x", "y"))
-        alike = alike & (F.abs(x - y) <= edits)
-    pairs = indexed.join(probing, "entry").where(alike).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    indexed = _entries(lines, edits, False).select(F.col("key").alias("a"), F.col("size").alias("size_a"),
+                                                   F.col("letters").alias("x"), "changes", "entry")
+    probing = _entries(lines, edits, True).select(F.col("key").alias("b"), F.col("size").alias("size_b"),
+                                                  F.col("letters").alias("y"), "entry")
+    count = lambda side, i: F.shiftrightunsigned(side, 8 * i).bitwiseAND(F.lit(0xFF).cast("long"))
+    more = lambda x, y: sum((F.greatest(count(x, i) - count(y, i), F.lit(0)) for i in range(len(LETTERS))), F.lit(0))
+    ordered = (F.col("size_a") < F.col("size_b")) | (F.col("size_a") == F.col("size_b")) & (F.col("a") < F.col("b"))
+    alike = (ordered & (F.col("size_b") - F.col("size_a") <= F.col("changes"))
+             & (more("x", "y") <= F.col("changes")) & (more("y", "x") <= F.col("changes")))
+    pairs = indexed.join(probing, "entry").where(alike).select("a", "b", "changes").distinct()
     texts = lambda side: lines.select(F.col("key").alias(side), F.col("line").alias(f"line_{side}"))
     both = pairs.join(texts("a"), "a").join(texts("b"), "b")
-    return both.where(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b")
+    return both.where("levenshtein(line_a, line_b, changes) >= 0").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
-def repeated_lines(docs: DataFrame, edits: int = 1) -> DataFrame:
-    """``(doc_id, text_key, repeated)``: positions of lines that repeat, up to ``edits`` changes, an earlier line.
+def repeated_lines(docs: DataFrame, edits: int | None = None) -> DataFrame:
+    """``(doc_id, text_key, repeated)``: positions of lines that repeat an earlier line, up to a few changes.
 
+    The changes are ``edits``, or grow with the line as in ``CHANGES``.
     Earlier means a smaller ``doc_id``, or the same one and a smaller position.
     Lines linked over others count as repeats of the first.  Documents without repeats have no row.
     """
@@ -96,7 +124,7 @@ def repeated_lines(docs: DataFrame, edits: int = 1) -> DataFrame:
             .agg(F.array_sort(F.collect_set("pos")).alias("repeated")))
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = 1) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, edits: int | None = None) -> DataFrame:
     """``docs`` without lines that repeat an earlier line anywhere in the table.
 
     NULL and empty texts, short lines and the order of lines stay.  Repeated rows

@@ -93,9 +93,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_line_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: its lines, and the positions of those that repeat an earlier line up to one change."""
+    """Per document: its lines, and the positions of those that repeat an earlier line up to a few changes."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    found = line_dedup.repeated_lines(docs, edits=1).groupBy("doc_id").agg(F.first("repeated").alias("repeated"))
+    found = line_dedup.repeated_lines(docs).groupBy("doc_id").agg(F.first("repeated").alias("repeated"))
     lines = docs.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"))
     positions = F.coalesce("repeated", F.array().cast("array<int>"))
     return lines.join(found, "doc_id", "left").select(

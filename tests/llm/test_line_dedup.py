@@ -32,6 +32,27 @@ def test_links_equal_all_pairs_within_the_distance(spark, edits):
     assert got == {(i, j) for j in range(len(lines)) for i in range(j) if distance(lines[i], lines[j]) <= edits}
 
 
+def test_longer_lines_may_differ_by_a_word(spark):
+    rnd = random.Random(14)
+    word = lambda: "".join(rnd.choice("aeinorst") for _ in range(rnd.randint(2, 7)))
+    lines = set()
+    for size in (25, 38, 41, 57, 62, 78, 108, 157, 163, 228, 330):
+        for _ in range(3):
+            line = " ".join(word() for _ in range(size))[:size].split(" ")
+            for _ in range(5):
+                lines.add(" ".join(line))
+                at = rnd.randrange(len(line))
+                line = [*line[:at], *rnd.choice([[], [word()], [line[at], word()]]), *line[at + 1:]]
+    lines = sorted(x for x in lines if len(x) >= 20)
+    table = spark.createDataFrame(list(enumerate(lines)), "key long, line string").select(
+        "*", F.length("line").alias("size"), line_dedup.letter_counts().alias("letters"))
+    got = {(r["a"], r["b"]) for r in line_dedup.close_lines(table).collect()}
+    allowed = lambda a, b: next(n for least, n in ((160, 8), (60, 6), (40, 4), (20, 1)) if min(len(a), len(b)) >= least)
+    want = {(i, j) for j, b in enumerate(lines) for i, a in enumerate(lines[:j])
+            if abs(len(a) - len(b)) <= 8 and distance(a, b) <= allowed(a, b)}
+    assert got == want and len(want) > 60
+
+
 def test_later_copies_go_and_all_else_stays(make_docs):
     line, close = "A line of boilerplate under each page.", "A line of boilerplate under each page!"
     rows = [(1, f"first text\n{line}\nshort\nshort"), (2, f"{close}\nshort\nown words of the second text"), (3, f"{line}\n{line}"),
