@@ -19,8 +19,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.texts import pack, stored, text_key, unpack
 
-#: Shorter lines are ordinary fragments; they are neither compared nor dropped.
-LEAST_CHARS = 20
 #: Changes allowed between two lines, by the characters that the shorter one has at least.
 CHANGES = {20: 1, 40: 4, 60: 6, 160: 8}
 #: Lines of these lengths and more get longer segments, which fewer other lines share.
@@ -30,13 +28,13 @@ LETTERS = ("e", "a", "n", "t", "i", "o", "r", " ")
 
 
 def line_table(docs: DataFrame) -> DataFrame:
-    """``(doc_id, text_key, pos, line, place)`` for lines of at least ``LEAST_CHARS`` characters.
+    """``(doc_id, text_key, pos, line, place)`` for all lines that are not blank.
 
     ``place`` orders all lines by ``doc_id``, NULL last, then by position.
     """
     lines = docs.select("doc_id", text_key().alias("text_key"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     document = F.coalesce("doc_id", F.lit(2**63 - 1)).cast("decimal(19,0)")
-    return lines.where(F.length("line") >= LEAST_CHARS).withColumn(
+    return lines.where(F.btrim("line", F.lit(" \t\n\x0b\f\r")) != "").withColumn(
         "place", (document * F.lit(2**31).cast("decimal(10,0)") + F.col("pos")).cast("decimal(30,0)"))
 
 
@@ -127,7 +125,7 @@ def repeated_lines(docs: DataFrame, edits: int | None = None) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, edits: int | None = None) -> DataFrame:
     """``docs`` without lines that repeat an earlier line anywhere in the table.
 
-    NULL and empty texts, short lines and the order of lines stay.  Repeated rows
+    NULL and empty texts, blank lines and the order of lines stay.  Repeated rows
     (equal ``doc_id`` and text) are treated alike.
     """
     found = repeated_lines(docs, edits).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "repeated")

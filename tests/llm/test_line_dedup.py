@@ -61,5 +61,10 @@ def test_later_copies_go_and_all_else_stays(make_docs):
     out = line_dedup.drop_repeated_lines(docs)
     assert out.columns == docs.columns
     assert {r["doc_id"]: r["text"] for r in out.collect()} == {
-        1: rows[0][1], 2: "short\nown words of the second text", 3: "", 4: None, 5: "", None: "unnamed"}
+        1: f"first text\n{line}\nshort", 2: "own words of the second text", 3: "", 4: None, 5: "", None: "unnamed"}
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_short_lines_repeat_only_when_equal(make_docs):
+    docs = make_docs([(1, "Home\n \t\n\n今日は晴れです。\nRoom 1"), (2, "Home\n \t\n\n今日は晴れです。\nRoom 2"), (3, "Hose\nRoom 2")])
+    assert {r["doc_id"]: r["repeated"] for r in line_dedup.repeated_lines(docs).collect()} == {2: [0, 3], 3: [1]}
