@@ -56,6 +56,28 @@ def _quarters(fp: str) -> list[F.Column]:
     return [F.bit_count(F.shiftrightunsigned(F.col(fp), 16 * i).bitwiseAND(F.lit(0xFFFF))) for i in range(4)]
 
 
+def spanning_forest(x, y, radius: int, cells: int = 2_000_000) -> tuple:
+    """Links of each member to the first member it reaches within two tiles, which are compared ``cells`` pairs at a time."""
+    import numpy as np
+
+    nodes = np.concatenate((x, y))
+    label = np.arange(len(nodes))
+    strip = max(1, cells // len(y))
+    for at in range(0, len(x), strip):
+        i, j = np.nonzero(np.bitwise_count(x[at:at + strip, None] ^ y[None, :]) <= radius)
+        i, j = i + at, j + len(x)
+        # Every label is a root here.  Only roots move, and all their members with them, so links of earlier strips hold.
+        while len(i):
+            a, b = label[i], label[j]
+            apart = a != b
+            i, j, a, b = i[apart], j[apart], a[apart], b[apart]
+            np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
+            while (label != label[label]).any():
+                label = label[label]
+    linked = np.flatnonzero(label != np.arange(len(nodes)))
+    return nodes[linked], nodes[label[linked]]
+
+
 def links(distinct: DataFrame, radius: int = 3) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct fingerprints within ``radius`` bits of each other."""
     base = 17
@@ -90,27 +112,10 @@ def links(distinct: DataFrame, radius: int = 3) -> DataFrame:
         import numpy as np
         import pyarrow as pa
 
-        def forest(x, y):
-            """Links of each member to the smallest member it reaches within these two tiles."""
-            nodes = np.concatenate((x, y))
-            label = np.arange(len(nodes))
-            strip = max(1, 2_000_000 // len(y))
-            for at in range(0, len(x), strip):
-                i, j = np.nonzero(np.bitwise_count(x[at:at + strip, None] ^ y[None, :]) <= radius)
-                i, j = i + at, j + len(x)
-                while len(i) and (label[i] != label[j]).any():
-                    low = np.minimum(label[i], label[j])
-                    for side in (i, j):
-                        np.minimum.at(label, label[side], low)
-                        np.minimum.at(label, side, low)
-                    label = label[label]
-            linked = np.flatnonzero(label != np.arange(len(nodes)))
-            return nodes[linked], nodes[label[linked]]
-
         for batch in batches:
             x, y = batch.column(0), batch.column(1)
             bits = lambda row: row.values.to_numpy(zero_copy_only=False).view(np.uint64)
-            found = [forest(bits(x[k]), bits(y[k])) for k in range(batch.num_rows)]
+            found = [spanning_forest(bits(x[k]), bits(y[k]), radius) for k in range(batch.num_rows)]
             if found:
                 a, b = (np.concatenate(side).view(np.int64) for side in zip(*found))
                 keep = a != b  # a tile compared with itself holds every member twice

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -67,6 +68,16 @@ def test_links_connect_every_close_pair_of_fingerprints(spark):
     assert got == {n: want[n] for n in nodes if n not in alone}
 
 
+def test_tiles_compared_in_strips_keep_all_links():
+    # Each fingerprint differs from the next by one bit, and they lie in the two tiles by turns.
+    chain = [2**n - 1 for n in range(9)]
+    x, y = np.array([chain[i] for i in (8, 0, 4, 2, 6)], np.uint64), np.array([chain[i] for i in (3, 5, 1, 7)], np.uint64)
+    for cells in (4, 12, 1000):
+        a, b = simhash.spanning_forest(x, y, radius=1, cells=cells)
+        pairs = set(zip(a.tolist(), b.tolist()))
+        assert set(brute_components(chain, lambda a, b: (a, b) in pairs or (b, a) in pairs).values()) == {0}
+
+
 def test_components_of_chains_stars_and_loops(spark):
     rnd = random.Random(3)
     chain = list(range(60))
