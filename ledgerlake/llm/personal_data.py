@@ -36,14 +36,15 @@ BLANKS = "\u00A0\u2007\u2009\u202F\u3000"
 INVISIBLE = "\u00AD\u200B\u200C\u200D\u2060\uFEFF"
 
 _word = "(?:" + "|".join(DIGIT_WORDS) + ")"
-_SPELLED = re.compile(rf"\b{_word}\b[\s-]{{1,3}}{_word}\b|\bplus[\s-]{{1,3}}(?:{_word}\b|[0-9])|\b{_word}\s{{1,3}}dot\s")
+# A spelled digit beside another digit, with the signs between them that numbers and addresses may have.
+_SPELLED = re.compile(rf"\b{_word}\b[\s().-]*(?:[0-9]|{_word}\b)|[0-9+][\s().-]*\b{_word}\b|\bplus[\s-]{{0,3}}(?:{_word}\b|[0-9])")
 _DIGIT_RUN = re.compile(rf"\b{_word}(?:[\s-]{{1,3}}{_word})*\b", re.I)
 _PLUS = re.compile(r"\bplus\s{0,3}(?=[0-9])", re.I)
 _dot = r"\s{0,3}[\[({<]\s{0,3}(?:dot|\.)\s{0,3}[\])}>]\s{0,3}|(?<=[A-Za-z0-9])\s{1,3}dot\s{1,3}(?=[A-Za-z0-9])"
 _DOT = re.compile(_dot, re.I)
 _AT = re.compile(r"\s{0,3}[\[({<]\s{0,3}(?:at|@)\s{0,3}[\])}>]\s{0,3}"
-                 # A bare "at" counts only before a name whose dot is disguised too.
-                 rf"|(?<=[A-Za-z0-9])\s{{1,3}}at\s{{1,3}}(?=[A-Za-z0-9-]{{1,63}}(?:{_dot}))", re.I)
+                 # A bare "at" counts only before a name with a disguised dot.
+                 rf"|(?<=[A-Za-z0-9])\s{{1,3}}at\s{{1,3}}(?=[A-Za-z0-9-]{{1,63}}(?:\.[A-Za-z0-9-]{{1,63}})*(?:{_dot}))", re.I)
 _HIDDEN = re.compile(f"[{INVISIBLE}]+")
 
 

@@ -46,6 +46,10 @@ def test_disguises_are_found_at_their_source():
         "ｊｏｅ＠ｅｘａｍｐｌｅ．ｃｏｍ!": ("email", "ｊｏｅ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
         "call plus one five five five zero one two three four now": ("phone", "plus one five five five zero one two three four"),
         "card: four one one one 1111 1111 1111 ok": ("card", "four one one one 1111 1111 1111"),
+        "call +44 20 seven 946 0958 now": ("phone", "+44 20 seven 946 0958"),
+        "call +four4 or +44 (two) 079460958": ("phone", "+44 (two) 079460958"),
+        "host 192.168.one.1 up": ("ip", "192.168.one.1"),
+        "write jane at mail.example dot com today": ("email", "jane at mail.example dot com"),
         "host ten dot one, no; 10 dot 0 dot 0 dot 12 yes": ("ip", "10 dot 0 dot 0 dot 12"),
     }
     for text, (kind, span) in cases.items():
