@@ -1,7 +1,8 @@
 """Secrets in texts: wide candidate patterns, and a random forest that takes out false findings.
 
 Candidates are long runs of letters, digits and key characters that mix letters and
-digits.  The forest sees their length, how usual their character transitions are,
+digits, keys of several such parts with dots between, values of any length that are
+quoted or assigned after words such as "password", and passwords in addresses.  The forest sees their length, how usual their character transitions are,
 how much of them dictionary words cover, the path they come from and
 the words beside them.  It learns from findings that people have marked as right or wrong.
 """
@@ -17,6 +18,12 @@ from pyspark.sql import DataFrame, functions as F
 from ledgerlake.llm.texts import map_texts, pack, unpack
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.@-])[A-Za-z0-9+/_=-]{16,}(?![A-Za-z0-9@])")
+#: Parts joined by dots, one of them at least as long as a key.
+DOTTED = re.compile(r"(?<![A-Za-z0-9+/_=.@-])(?=[A-Za-z0-9_.-]*[A-Za-z0-9_-]{16})[A-Za-z0-9_-]+(?:\.[A-Za-z0-9_-]+)+(?![A-Za-z0-9@])")
+_named = r"(?:password|passwd|passphrase|pwd|secret|token|(?:api|access|private)[_-]?key|credential|auth)[A-Za-z0-9_-]{0,40}[\"']?\s{0,3}"
+#: A value in quotes, or one behind a colon or equals sign.
+ASSIGNED = re.compile(_named + r"""(?:(?:=>|:=|[:=]|is\b)\s{0,3})?(?:"([^"\n]+)"|'([^'\n]+)')|""" + _named + r"""(?:=>|:=|[:=])\s{0,3}([^\s"',;<>]+)""", re.I)
+ADDRESS = re.compile(r"://[^\s/:@]*:([^\s/]+)@")
 NEAR = 40
 SECRET_WORDS = ("token", "secret", "password", "passwd", "apikey", "api_key", "key", "credential", "auth")
 NAME_WORDS = ("commit", "sha", "hash", "checksum", "digest", "uuid", "build", "version", "id")
@@ -25,12 +32,15 @@ FINDINGS = "array<struct<start:int,end:int,candidate:string,before:string,after:
 
 
 def candidates(text: str | None) -> list[dict]:
-    found = []
-    for m in CANDIDATE.finditer(text or ""):
-        if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]):
-            found.append({"start": m.start(), "end": m.end(), "candidate": m[0],
-                          "before": text[max(0, m.start() - NEAR):m.start()], "after": text[m.end():m.end() + NEAR]})
-    return found
+    text = text or ""
+    spans = {m.span() for m in CANDIDATE.finditer(text) if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])}
+    if "." in text:
+        spans |= {m.span() for m in DOTTED.finditer(text)}
+    spans |= {m.span(m.lastindex) for m in ASSIGNED.finditer(text)}
+    if "://" in text:
+        spans |= {m.span(1) for m in ADDRESS.finditer(text)}
+    return [{"start": a, "end": b, "candidate": text[a:b], "before": text[max(0, a - NEAR):a], "after": text[b:b + NEAR]}
+            for a, b in sorted(spans)]
 
 
 def features(dictionary: list[str]):
@@ -106,7 +116,9 @@ def find_secrets(docs: DataFrame, model: tuple, path: str = "source", least: flo
 
 def mask_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """``docs`` with the candidates of ``findings(doc_id, candidate)`` replaced by ``<secret>``; rows without an id stay as they are."""
-    mine = findings.groupBy("doc_id").agg(F.sort_array(F.collect_set("candidate"), asc=False).alias("_secrets"))
+    mine = findings.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct(F.length("candidate").alias("n"), "candidate")), asc=False).alias("_secrets"))
     joined = pack(docs, "doc_id", "text").join(mine, "doc_id", "left")
-    masked = F.aggregate("_secrets", F.col("text"), lambda text, s: F.replace(text, s, F.lit("<secret>")))
+    # Longer ones first, as they may hold others; a short one is no part of a longer word.
+    quoted = lambda s: F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), F.replace(s["candidate"], F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Za-z0-9])"))
+    masked = F.aggregate("_secrets", F.col("text"), lambda text, s: F.regexp_replace(text, quoted(s), F.lit("<secret>")))
     return unpack(joined.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(masked)), docs, "doc_id", "text")
