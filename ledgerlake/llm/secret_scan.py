@@ -36,7 +36,9 @@ def candidates(text: str | None) -> list[dict]:
     spans = {m.span() for m in CANDIDATE.finditer(text) if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])}
     if "." in text:
         spans |= {m.span() for m in DOTTED.finditer(text)}
-    spans |= {m.span(m.lastindex) for m in ASSIGNED.finditer(text)}
+    lower = text.lower()
+    if any(word in lower for word in ("passw", "passphrase", "pwd", "secret", "token", "key", "credential", "auth")):
+        spans |= {m.span(m.lastindex) for m in ASSIGNED.finditer(text)}
     if "://" in text:
         spans |= {m.span(1) for m in ADDRESS.finditer(text)}
     return [{"start": a, "end": b, "candidate": text[a:b], "before": text[max(0, a - NEAR):a], "after": text[b:b + NEAR]}
