@@ -9,8 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerlake.llm import (decontaminate, line_dedup, mixing, personal_data, quality_model, quality_rules, sharding, simhash,
-                            token_files)
+from ledgerlake.llm import (conversation_repair, decontaminate, line_dedup, mixing, personal_data, quality_model, quality_rules,
+                            repeats, sharding, simhash, token_files, whitening)
 from ledgerlake.llm.texts import stored
 from ledgerlake.session import checkpoint_dir
 from ledgerlake.sources.tables import read_table
@@ -101,3 +101,42 @@ def repeated_line_report(spark: SparkSession, folder: str) -> DataFrame:
     return lines.join(found, "doc_id", "left").select(
         "doc_id", F.greatest("n_lines", F.lit(0)).alias("n_lines"), F.size(positions).cast("long").alias("n_repeated"),
         positions.alias("repeated"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per complete vector and component: its whitened value, and how well the components describe and decorrelate the table.
+
+    Entries are put on an integer grid first, so ``deviation``, the squared distance from the mean times ``n`` squared, is exact.
+    """
+    on_grid = F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")) + 100000)
+    vectors = whitening.usable(read_table(spark, folder, "embeddings").select("vec_id", "embedding")).withColumn("embedding", on_grid)
+    n, sums = whitening.column_sums(vectors)
+    apart = F.zip_with("embedding", F.array(*[F.lit(s).cast("long") for s in sums]), lambda x, s: (n * x - s) * (n * x - s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda a, b: a + b)
+    whitened = whitening.whiten(vectors, sums=(n, sums)).select(
+        "vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"), "explained", "identity_error")
+    return whitened.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+                           F.get("explained", F.col("at")).alias("explained"), "identity_error")
+
+
+def conversation_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Per ``conv_id`` of ``conversations``: the faults of its ``turns``, the cheapest edits that mend it, and a digest of the result."""
+    faults = stored(conversation_repair.find_faults(turns), "conversation-faults")
+    plans = stored(conversation_repair.plan_repairs(faults), "conversation-plans")
+    repaired = conversation_repair.repaired_turns(faults, plans)
+    lines = F.array_sort(F.collect_list(F.struct("place", F.concat_ws(":", "role", "text").alias("line"))))
+    texts = repaired.groupBy(F.col("conv_id").alias("_text_of")).agg(F.array_join(lines["line"], "\n").alias("repaired"))
+    ids = conversations.select(F.col("conv_id").alias("_id")).distinct()
+    whole = (ids.join(plans, F.col("_id").eqNullSafe(F.col("conv_id")), "left")
+             .join(texts, F.col("_id").eqNullSafe(F.col("_text_of")), "left"))
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return whole.select(F.col("_id").alias("conv_id"), *counts, F.coalesce("audit", F.lit("")).alias("audit"),
+                        F.sha2(F.coalesce("repaired", F.lit("")).cast("binary"), 256).alias("repaired_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its bytes, those inside 200-byte strings that occur more than once, and a digest of what is left."""
+    cut = repeats.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), length=200)
+    taken = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return cut.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), taken.alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
