@@ -8,7 +8,7 @@ dataset is ever numbered inside one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerlake.functions.dates import parse_iso_date
 from ledgerlake.operators.sequence import dense_sequence
@@ -102,12 +102,17 @@ def main_from_headers(headers: DataFrame) -> DataFrame:
 
 
 def facts_from_items(items: DataFrame, main: DataFrame) -> DataFrame:
-    """Fact rows from line items, numbered per dataset and statement by ``(adsh, line_no)``."""
-    keyed = items.select("dataset", "statement", "adsh", "line_no", *ITEM_FIELDS,
-                         F.col("value").cast("double").alias("value"))
-    numbered = dense_sequence(keyed, ["dataset", "statement"], ["adsh", "line_no"], name="item_id")
-    ids = main.select("dataset", "adsh", "main_id")
-    return numbered.join(ids, ["dataset", "adsh"], "inner").select(*FACT_COLUMNS)
+    """Fact rows from line items, numbered per dataset and statement by ``(adsh, line_no)``.
+
+    Only the filings' item counts are numbered across a dataset; an item adds its place within its filing.
+    """
+    filing = ["dataset", "statement", "adsh"]
+    counts = items.groupBy(*filing).agg(F.count(F.lit(1)).alias("n"))
+    before = dense_sequence(counts, ["dataset", "statement"], ["adsh"], weights={"before": "n"}).select(*filing, "before")
+    starts = before.join(main.select("dataset", "adsh", "main_id"), ["dataset", "adsh"])
+    place = F.row_number().over(Window.partitionBy(*filing).orderBy("line_no"))
+    placed = items.select(*filing, *ITEM_FIELDS, F.col("value").cast("double").alias("value"), place.alias("place"))
+    return placed.join(starts, filing).withColumn("item_id", F.col("before") + F.col("place")).select(*FACT_COLUMNS)
 
 
 def statement_view(facts: DataFrame, statement: str) -> DataFrame:

@@ -7,6 +7,8 @@ inside the shared checkpoint folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlake.operators import checks, stats, warehouse
@@ -15,6 +17,7 @@ from ledgerlake.options import DEFAULT, ConvertOptions
 from ledgerlake.plans.convert import Conversion, convert
 from ledgerlake.plans.store import (fresh_folder, replace_partitions, stored_datasets, write_document_files,
                                     write_partitioned)
+from ledgerlake.session import cut_lineage
 from ledgerlake.schemas import FACT_COLUMNS, LANDING_COLUMNS, MAIN_COLUMNS
 from ledgerlake.sources import documents as docsrc
 from ledgerlake.sources.tables import RawTables, read_raw_tables, read_table
@@ -25,8 +28,8 @@ def export_conversion(conv: Conversion, out_root: str, json_files: bool = True,
     """Write a conversion's documents, rejected filings and per-dataset counts.
 
     Layout under ``out_root``: ``documents/`` and ``rejected/`` (Parquet by
-    dataset), ``exportFiles/<dataset>/<adsh>.json`` (one UTF-8 JSON object per
-    filing) and ``dataset_summary/``.  Each converted dataset (``datasets``, or
+    dataset), ``exports/<run>/exportFiles/<dataset>/<adsh>.json`` (one UTF-8
+    JSON object per filing), ``export_manifest/`` (the current files, for :func:`read_exported_files`) and ``dataset_summary/``.  Each converted dataset (``datasets``, or
     every dataset with submissions lines) is replaced as a whole, also when
     none of its filings is accepted any more; other datasets stay.  Returns the
     written documents of the converted datasets.
@@ -42,8 +45,9 @@ def export_conversion(conv: Conversion, out_root: str, json_files: bool = True,
     written = (spark.read.parquet(documents_path).where(F.col("dataset").isin(datasets))
                .select(*DOCUMENT_COLUMNS))
     if json_files:
-        manifest = write_document_files(conv.serialize_documents_of(written), f"{out_root}/exportFiles")
-        write_partitioned(manifest, f"{out_root}/export_manifest", ["dataset"])
+        # Each run has a folder of its own; the manifest is switched once its files are complete.
+        manifest = write_document_files(conv.serialize_documents_of(written), f"{out_root}/exports/{uuid.uuid4().hex}/exportFiles")
+        replace_partitions(manifest, f"{out_root}/export_manifest", ["dataset"], datasets, ["adsh"], present=written.select("dataset"))
     replace_partitions(conv.rejected, f"{out_root}/rejected", ["dataset"], datasets, ["adsh"],
                        present=conv.rejected.select("dataset"))
     # Items kept are counted from the written documents, not by converting again.
@@ -76,11 +80,12 @@ def load_landing(files: DataFrame, out_root: str, datasets: list[str] | None = N
     when none of their files loads) and only their rows are returned.
     """
     spark = files.sparkSession
-    current = docsrc.current_versions(files)
-    landing = warehouse.landing_from_documents(docsrc.parse_documents(current))
-    quarantine = docsrc.quarantine_documents(files).withColumn(
+    classified = cut_lineage(docsrc.classify_documents(files))  # parsed once for all that follows
+    documents = docsrc.loadable_documents(classified)
+    landing = warehouse.landing_from_documents(documents)
+    quarantine = docsrc.rejected_files(classified).withColumn(
         "dataset", F.coalesce(F.element_at(F.split("path", "/"), -2), F.lit("")))
-    parsed = docsrc.parse_documents(current).select("dataset")
+    parsed = documents.select("dataset")
     replaced = datasets
     if replaced is None:  # a full load replaces whatever is stored or arrives; one entry per quarterly drop
         arriving = {r["dataset"] for r in parsed.union(quarantine.select("dataset")).distinct().collect()}

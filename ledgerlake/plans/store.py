@@ -26,8 +26,8 @@ def write_document_files(serialized: DataFrame, root: str) -> DataFrame:
 
     Returns a manifest ``(dataset, adsh, path, bytes)``.  Writing is
     idempotent (same name, same bytes), so a retried task is harmless.  Names
-    that would escape the folder are refused.  Files of filings no longer
-    produced are not removed; write a rebuilt drop to a fresh root to replace it.
+    that would escape the folder are refused.  A rebuilt drop goes to a new ``root``,
+    so that files of filings no longer produced are not among its files.
     """
     root = qualified(serialized.sparkSession, root)
 

@@ -8,7 +8,7 @@ current version is its latest ``modified``.  Only names ending exactly in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ledgerlake.schemas import DOCUMENT
 
@@ -22,30 +22,40 @@ def current_versions(files: DataFrame) -> DataFrame:
     return latest.select("path", F.col("v.modified").alias("modified"), F.col("v.content").alias("content"))
 
 
-def _classified(current: DataFrame) -> DataFrame:
-    is_json_name = F.col("path").endswith(".json")
-    trimmed = F.regexp_replace(F.col("content"), r"^\s+", "")
-    # The parser ignores what follows a complete value.  Inside an array and inside an object, such a rest breaks at
-    # least one of the two.
-    wrapped = [F.try_parse_json(F.concat(F.lit(a), F.col("content"), F.lit(b))) for a, b in (("[", "]"), ('{"d":', "}"))]
-    is_object = trimmed.startswith("{") & wrapped[0].isNotNull() & wrapped[1].isNotNull()
-    reason = F.when(~is_json_name, "name").when(~F.coalesce(is_object, F.lit(False)), "parse")
-    return current.withColumn("reason", reason)
+#: Documents may hold text of any length, in plain JSON.
+_JSON = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_WITH_END = T.ArrayType(T.StructType([*DOCUMENT.fields, T.StructField("_end", T.LongType())]))
 
 
-def parse_documents(current: DataFrame) -> DataFrame:
-    """Typed document rows from current versions whose name and content are loadable.
+def classify_documents(files: DataFrame) -> DataFrame:
+    """The current versions among ``files`` as ``path``, ``modified``, ``reason`` and ``document``, each parsed once.
+
+    ``reason`` says why a file is no document: its ``name``, or that its content does not ``parse`` as one JSON object; else it is NULL.
+
+    The parser ignores what follows a complete value.  So the content is put into an
+    array before a closing element that holds the content's hash: unless both
+    are found, and nothing else, the content was more or less than one object.
+    """
+    end = F.xxhash64("content")
+    framed = F.concat(F.lit("["), F.col("content"), F.lit(', {"_end": '), end.cast("string"), F.lit("}]"))
+    elements = F.from_json(framed, _WITH_END, _JSON)
+    parsed = current_versions(files).withColumns({"_elements": elements, "_hash": end})
+    single = (F.size("_elements") == 2) & F.get("_elements", F.lit(0)).isNotNull() & (F.get("_elements", F.lit(1))["_end"] == F.col("_hash"))
+    reason = F.when(~F.col("path").endswith(".json"), "name").when(~F.coalesce(single, F.lit(False)), "parse")
+    return parsed.select("path", "modified", reason.alias("reason"), F.get("_elements", F.lit(0)).alias("document"))
+
+
+def loadable_documents(classified: DataFrame) -> DataFrame:
+    """Typed document rows of classified files.
 
     Keys are matched exactly (case-sensitive); a missing key or JSON null gives
     NULL; a missing or null ``data`` gives NULL arrays; an empty array stays empty.
     """
-    ok = _classified(current).where(F.col("reason").isNull())
-    doc = F.from_json(F.col("content"), DOCUMENT)
     segments = F.split(F.col("path"), "/")
-    dataset = F.element_at(segments, -2)
     adsh = F.regexp_replace(F.element_at(segments, -1), r"\.json$", "")
-    parsed = ok.select(dataset.alias("dataset"), adsh.alias("adsh"), doc.alias("d"))
-    return parsed.select(
+    ok = classified.where(F.col("reason").isNull()).select(
+        F.element_at(segments, -2).alias("dataset"), adsh.alias("adsh"), F.col("document").alias("d"))
+    return ok.select(
         "dataset", "adsh",
         F.col("d.startDate").alias("startdate"), F.col("d.endDate").alias("enddate"),
         F.col("d.year").alias("year"), F.col("d.quarter").alias("quarter"),
@@ -54,28 +64,35 @@ def parse_documents(current: DataFrame) -> DataFrame:
         F.col("d.data.bs").alias("bs"), F.col("d.data.cf").alias("cf"), F.col("d.data.ic").alias("ic"))
 
 
+def rejected_files(classified: DataFrame) -> DataFrame:
+    """Classified files that are not loadable documents, with reason ``name`` or ``parse``."""
+    return classified.where(F.col("reason").isNotNull()).select("path", "modified", "reason")
+
+
 def read_json_documents(files: DataFrame) -> DataFrame:
     """Typed rows of the current, loadable documents among ``files``."""
-    return parse_documents(current_versions(files))
+    return loadable_documents(classify_documents(files))
 
 
 def quarantine_documents(files: DataFrame) -> DataFrame:
     """Current files that are not loadable documents, with reason ``name`` or ``parse``."""
-    return (_classified(current_versions(files)).where(F.col("reason").isNotNull())
-            .select("path", "modified", "reason"))
+    return rejected_files(classify_documents(files))
 
 
-def read_document_files(spark: SparkSession, root: str, dataset: str | None = None) -> DataFrame:
-    """``(path, modified, content)`` for every file under ``root/<dataset>/``.
+def read_document_files(spark: SparkSession, *folders: str) -> DataFrame:
+    """``(path, modified, content)`` of all files in ``folders``, such as ``exportFiles/2016q4``.
 
-    ``path`` is relative to the parent of ``root`` (``exportFiles/<dataset>/<file>``
-    when ``root`` ends in ``exportFiles``), so it has the same shape as stored rows.
+    ``path`` keeps the last three parts of a file's path (``exportFiles/<dataset>/<file>``), so it has the same shape as stored rows.
     """
-    pattern = f"{root.rstrip('/')}/{dataset or '*'}/*"
-    files = (spark.read.format("text").option("wholetext", "true").load(pattern)
-             .select(F.col("_metadata.file_path").alias("full_path"),
-                     F.col("_metadata.file_modification_time").alias("modified"),
-                     F.col("value").alias("content")))
-    base = root.rstrip("/").split("/")[-1]
-    relative = F.concat(F.lit(base + "/"), F.regexp_extract("full_path", r"([^/]+/[^/]+)$", 1))
-    return files.select(relative.alias("path"), "modified", "content")
+    if not folders:
+        return spark.createDataFrame([], "path string, modified timestamp, content string")
+    files = spark.read.format("text").option("wholetext", "true").load(list(folders))
+    return files.select(F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+/[^/]+)$", 1).alias("path"),
+                        F.col("_metadata.file_modification_time").alias("modified"), F.col("value").alias("content"))
+
+
+def read_exported_files(spark: SparkSession, out_root: str) -> DataFrame:
+    """The files of the current export under ``out_root``, as its manifest names them; files of earlier runs are left out."""
+    manifest = spark.read.parquet(f"{out_root}/export_manifest")
+    folders = manifest.select(F.regexp_replace("path", "/[^/]+$", "").alias("folder")).distinct()
+    return read_document_files(spark, *sorted(r["folder"] for r in folders.collect()))  # one per quarterly drop

@@ -62,10 +62,12 @@ def apply_export_batch(batch: DataFrame, out_root: str) -> list[str]:
     replace_partitions(current, state_path, ["dataset"], touched, ["path"], present=current.select("dataset"))
 
     state = spark.read.parquet(state_path).where(F.col("dataset").isin(touched)).drop("dataset")
-    landing = warehouse.landing_from_documents(docsrc.parse_documents(state))
-    quarantine = docsrc.quarantine_documents(state).withColumn("dataset", _dataset_of(F.col("path")))
+    classified = cut_lineage(docsrc.classify_documents(state))
+    documents = docsrc.loadable_documents(classified)
+    landing = warehouse.landing_from_documents(documents)
+    quarantine = docsrc.rejected_files(classified).withColumn("dataset", _dataset_of(F.col("path")))
     replace_partitions(landing, f"{out_root}/landing", ["dataset"], touched, ["adsh"],
-                       present=docsrc.parse_documents(state).select("dataset"))
+                       present=documents.select("dataset"))
     replace_partitions(quarantine, f"{out_root}/quarantine", ["dataset"], touched, ["path"],
                        present=quarantine.select("dataset"))
 

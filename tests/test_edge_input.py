@@ -32,6 +32,13 @@ def test_text_after_the_object_is_not_a_document(spark):
     assert {r.modified for r in documents.quarantine_documents(files).collect()} == set(range(len(good), len(rows)))
 
 
+def test_documents_may_hold_text_of_any_length(spark):
+    text = "x" * 21_000_000
+    files = spark.createDataFrame([("exportFiles/2016q4/a.json", 1, json.dumps({"name": text, "year": 2016}))], "path string, modified long, content string")
+    row, = documents.read_json_documents(files).select(F.length("name").alias("n"), "year").collect()
+    assert tuple(row) == (len(text), 2016)
+
+
 def test_csv_keeps_outer_blanks(spark, scratch):
     rows = [(" a ", 1), ("b,\"c\"\t", 2), (None, 3)]
     write_csv(spark.createDataFrame(rows, "t string, n int"), f"{scratch}/csv")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import reports
 from ledgerlake.plans import jobs
 from ledgerlake.plans.store import write_csv, write_document_files
+from ledgerlake.sources.documents import read_exported_files
 
 # Made-up statement rows with text that needs quoting.
 ROWS = [("2016q4", 1, 1, "Assets", 'Total "assets", net', "line one\nline two", "USD", 1.5),
@@ -82,3 +83,4 @@ def test_rebuilding_one_dataset_replaces_only_its_documents(spark, scratch):
     assert written.count() == 0
     stored = sorted((r.dataset, r.adsh) for r in spark.read.parquet(f"{scratch}/documents").collect())
     assert stored == [("d1", "f1"), ("d1", "f2"), ("d1", "f3")]
+    assert {r.path for r in read_exported_files(spark, scratch).collect()} == {f"exportFiles/d1/f{i}.json" for i in (1, 2, 3)}
