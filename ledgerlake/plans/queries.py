@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerlake.operators import checks, facts, filings, reports, warehouse
+from ledgerlake.operators import checks, concepts, facts, filings, reports, warehouse
 from ledgerlake.options import DEFAULT, INCOME_PRESET, ConvertOptions
 from ledgerlake.plans.convert import convert
 from ledgerlake.sources import documents as docsrc
@@ -301,3 +301,8 @@ def denormalized_facts(spark: SparkSession, folder: str) -> DataFrame:
     conv = convert(raw)
     main, fact_table = warehouse.statement_tables_from_items(conv.items, conv.headers)
     return reports.denormalized_facts(fact_table, main, filings.first_submission_lines(raw.submissions))
+
+
+def match_custom_concepts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company-specific concept with the standard concept of the most similar wording."""
+    return concepts.match_custom_concepts(read_table(spark, folder, "tag_docs"))
