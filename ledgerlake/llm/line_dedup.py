@@ -23,6 +23,8 @@ from ledgerlake.llm.texts import pack, stored, text_key, unpack
 CHANGES = {20: 1, 40: 4, 60: 6, 160: 8}
 #: Lines of these lengths and more get longer segments, which fewer other lines share.
 STEPS = (20, 30, 40, 50, 60, 80, 110, 160, 230, 320, 450, 640, 1000, 2000)
+#: Log2 of the bits that say which segments exist: 8 MB, in at most ``2 ** (BITS - 6)`` rows.
+BITS = 26
 #: Letters counted per line; one change adds one to one count at most, and takes one from one at most.
 LETTERS = ("e", "a", "n", "t", "i", "o", "r", " ")
 
@@ -80,6 +82,18 @@ def _entries(lines: DataFrame, edits: int | None, shifted: bool) -> DataFrame:
         F.xxhash64("level.least", "place.number", part).alias("entry"))
 
 
+def _indexed_only(probing: DataFrame, indexed: DataFrame) -> DataFrame:
+    """``probing`` without entries that no line has as a segment, found by a bit table of fixed size.
+
+    It may let some others through, which the join then drops.
+    """
+    at = F.col("entry").bitwiseAND(F.lit(2**BITS - 1))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), at.bitwiseAND(F.lit(63)).cast("int"))
+    table = indexed.groupBy(F.shiftright(at, 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    near = probing.withColumns({"word": F.shiftright(at, 6), "bit": bit}).join(F.broadcast(table), "word")
+    return near.where(F.col("bits").bitwiseAND(F.col("bit")) != 0).drop("word", "bit", "bits")
+
+
 def close_lines(lines: DataFrame, edits: int | None = None) -> DataFrame:
     """Links ``(a, b)`` between distinct lines that few changes turn into each other: ``edits``, or by length as in ``CHANGES``.
 
@@ -90,6 +104,7 @@ def close_lines(lines: DataFrame, edits: int | None = None) -> DataFrame:
                                                    F.col("letters").alias("x"), "changes", "entry")
     probing = _entries(lines, edits, True).select(F.col("key").alias("b"), F.col("size").alias("size_b"),
                                                   F.col("letters").alias("y"), "entry")
+    probing = _indexed_only(probing, indexed)
     count = lambda side, i: F.shiftrightunsigned(side, 8 * i).bitwiseAND(F.lit(0xFF).cast("long"))
     more = lambda x, y: sum((F.greatest(count(x, i) - count(y, i), F.lit(0)) for i in range(len(LETTERS))), F.lit(0))
     ordered = (F.col("size_a") < F.col("size_b")) | (F.col("size_a") == F.col("size_b")) & (F.col("a") < F.col("b"))
