@@ -40,11 +40,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: its size, its source's size and target, and the words that the mix takes from it."""
+    """Per document: its size, its source's size and target, the words that the mix takes from it, and the output shards of its copies."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
     sized = stored(mixing.measured(docs, seed=7).drop("text"), "document-sizes")
     drawn = mixing.with_draws(sized, mixing.plan_mix(sized, seed=7))
-    return drawn.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("draws")).alias("taken"))
+    return drawn.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("draws")).alias("taken"),
+                        F.array_sort(F.transform("draws", lambda d: d["shard"])).alias("mix_shards"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
