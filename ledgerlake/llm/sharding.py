@@ -31,11 +31,11 @@ def schedule(sizes: list[tuple], shards: int) -> list[tuple]:
     return placed
 
 
-def assign_shards(docs: DataFrame, shards: int = 16, carry: list[str] | None = None) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int = 16, carry: list[str] | None = None, seed: int | None = None) -> DataFrame:
     """``docs`` with ``size`` (UTF-8 bytes of the text plus 1), ``shard`` (from 0) and ``slot``.
 
-    ``slot`` numbers a shard's rows without gaps from 0, by ``doc_id``.  Rows of equal
-    text share a shard; NULL counts as the empty text.  The bytes of shards
+    ``slot`` numbers a shard's rows without gaps from 0, by ``doc_id``, or shuffled if
+    a ``seed`` is given, so that copies and neighbours lie apart.  Rows of equal text share a shard; NULL counts as the empty text.  The bytes of shards
     differ by little more than a bundle, unless one group outweighs a shard.
     Repeated rows and NULL ids keep their own slots.  Columns of ``docs`` with
     these three names are replaced.  ``carry`` names the columns of ``docs`` to
@@ -64,5 +64,6 @@ def assign_shards(docs: DataFrame, shards: int = 16, carry: list[str] | None = N
                .withColumn("bundle", F.pmod("key", F.lit(bundles)))
                .join(F.broadcast(shared), "bundle", "left")
                .select("_row", "doc_id", "key", "size", F.coalesce("own_shard", "bundle_shard").alias("shard")))
-    numbered = dense_sequence(sharded, ["shard"], ["doc_id", "key"], name="slot")
+    order = ["doc_id", "key"] if seed is None else ["_order"]
+    numbered = dense_sequence(sharded if seed is None else sharded.withColumn("_order", F.rand(seed)), ["shard"], order, name="slot")
     return numbered.select("_row.*", "size", "shard", (F.col("slot") - 1).alias("slot"))

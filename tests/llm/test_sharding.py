@@ -29,3 +29,13 @@ def test_copies_stay_together_and_slots_have_no_gaps(make_docs):
 def test_largest_first_to_the_least_loaded():
     sizes = [(("a",), 7), (("b",), 6), (("c",), 5), (("d",), 4), (("e",), 3)]
     assert sharding.schedule(sizes, 2) == [("a", 0), ("b", 1), ("c", 1), ("d", 0), ("e", 0)]
+
+
+def test_shuffled_slots_spread_copies(make_docs):
+    docs = make_docs([(i, f"text {i % 200}") for i in range(600)])
+    rows = sharding.assign_shards(docs, shards=2, seed=3).orderBy("shard", "slot").collect()
+    for shard in (0, 1):
+        own = [r for r in rows if r["shard"] == shard]
+        assert [r["slot"] for r in own] == list(range(len(own)))
+        assert [r["doc_id"] for r in own] != sorted(r["doc_id"] for r in own)
+        assert sum(a["text"] == b["text"] for a, b in zip(own, own[1:])) < len(own) / 20
