@@ -37,8 +37,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def shard_by_bytes(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Give every document its training shard and its place there."""
-    return sharding.assign_shards(docs, shards=16)
+    """Give every document its training shard and its place in the shard's shuffled order."""
+    return sharding.assign_shards(docs, shards=16, seed=7)
 
 
 STAGES = [
