@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerlake.operators import checks, stats, warehouse
+from ledgerlake.operators import checks, filings, stats, warehouse
 from ledgerlake.operators.documents import DOCUMENT_COLUMNS
 from ledgerlake.options import DEFAULT, ConvertOptions
 from ledgerlake.plans.convert import Conversion, convert
@@ -29,7 +29,8 @@ def export_conversion(conv: Conversion, out_root: str, json_files: bool = True,
 
     Layout under ``out_root``: ``documents/`` and ``rejected/`` (Parquet by
     dataset), ``exports/<run>/exportFiles/<dataset>/<adsh>.json`` (one UTF-8
-    JSON object per filing), ``export_manifest/`` (the current files, for :func:`read_exported_files`) and ``dataset_summary/``.  Each converted dataset (``datasets``, or
+    JSON object per filing), ``export_manifest/`` (the current files, for :func:`read_exported_files`), ``rejection_counts/``
+    (per reason) and ``dataset_summary/``.  Each converted dataset (``datasets``, or
     every dataset with submissions lines) is replaced as a whole, also when
     none of its filings is accepted any more; other datasets stay.  Returns the
     written documents of the converted datasets.
@@ -50,6 +51,9 @@ def export_conversion(conv: Conversion, out_root: str, json_files: bool = True,
         replace_partitions(manifest, f"{out_root}/export_manifest", ["dataset"], datasets, ["adsh"], present=written.select("dataset"))
     replace_partitions(conv.rejected, f"{out_root}/rejected", ["dataset"], datasets, ["adsh"],
                        present=conv.rejected.select("dataset"))
+    rejected = spark.read.parquet(f"{out_root}/rejected").where(F.col("dataset").isin(datasets))
+    replace_partitions(filings.rejection_counts(rejected), f"{out_root}/rejection_counts", ["dataset"], datasets, ["reason"],
+                       present=rejected.select("dataset"))
     # Items kept are counted from the written documents, not by converting again.
     kept = written.groupBy("dataset").agg(F.sum(F.size("bs") + F.size("cf") + F.size("ic")).cast("long").alias("items"))
     summary = stats.dataset_summary(conv.raw.submissions, conv.classified, kept)

@@ -127,9 +127,15 @@ def _stored_partitions(spark: SparkSession, path: str, partition_cols: list[str]
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """UTF-8 CSV with a header, commas, RFC-4180 quoting, NULL as an empty field."""
-    (df.write.mode("overwrite").option("header", "true").option("quote", '"').option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").option("nullValue", "").option("emptyValue", '""').option("encoding", "UTF-8").csv(path))
+    """UTF-8 CSV with one header line, commas, RFC-4180 quoting, NULL as an empty field.
+
+    Tasks write parts of the file; only the first has the header, so the parts joined in the order of their names are one CSV file.
+    """
+    options = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "",
+               "emptyValue": '""'}
+    lines = df.select(F.to_csv(F.struct(*[F.col(f"`{c}`") for c in df.columns]), options).alias("value"))
+    names = df.sparkSession.range(1, numPartitions=1).select(F.to_csv(F.struct(*[F.lit(c).alias(c) for c in df.columns]), options).alias("value"))
+    names.union(lines).write.mode("overwrite").text(path)
 
 
 def stored_datasets(spark: SparkSession, path: str) -> set[str]:

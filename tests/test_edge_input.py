@@ -42,7 +42,7 @@ def test_documents_may_hold_text_of_any_length(spark):
 def test_csv_keeps_outer_blanks(spark, scratch):
     rows = [(" a ", 1), ("b,\"c\"\t", 2), (None, 3)]
     write_csv(spark.createDataFrame(rows, "t string, n int"), f"{scratch}/csv")
-    back = spark.read.option("header", True).option("escape", '"').schema("t string, n int").csv(f"{scratch}/csv")
+    back = spark.read.option("escape", '"').schema("t string, n int").csv(f"{scratch}/csv").where("n is not null")
     assert sorted(map(tuple, back.collect()), key=lambda r: r[1]) == rows
 
 

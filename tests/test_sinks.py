@@ -16,15 +16,13 @@ SCHEMA = "dataset string, bs_id bigint, main_id bigint, concept string, info str
 
 
 def test_csv_round_trip(spark, scratch):
-    table = spark.createDataFrame(ROWS, SCHEMA)
+    table = spark.createDataFrame(ROWS, SCHEMA).repartition(2)
     write_csv(table, f"{scratch}/csv")
-    lines = []
-    for name in sorted(os.listdir(f"{scratch}/csv")):
-        if name.endswith(".csv"):
-            with open(os.path.join(f"{scratch}/csv", name), encoding="utf-8", newline="") as handle:
-                records = list(csv.reader(handle))
-            assert records[0] == ["dataset", "bs_id", "main_id", "concept", "info", "label", "unit", "value"]
-            lines += records[1:]
+    parts = [os.path.join(f"{scratch}/csv", name) for name in sorted(os.listdir(f"{scratch}/csv")) if name.startswith("part-")]
+    text = "".join(open(part, encoding="utf-8", newline="").read() for part in parts)
+    header, *lines = csv.reader(text.splitlines(keepends=True))
+    assert len(parts) > 2
+    assert header == ["dataset", "bs_id", "main_id", "concept", "info", "label", "unit", "value"]
     got = sorted(tuple(None if v == "" else v for v in r) for r in lines)
     want = sorted(tuple(None if v in (None, "") else str(v) for v in r) for r in ROWS)
     assert got == want
