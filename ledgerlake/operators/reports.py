@@ -156,19 +156,43 @@ def json_records(table: DataFrame, key_cols: list[str]) -> DataFrame:
     return table.select(*key_cols, record.alias("record"))
 
 
-def answer_report_requests(requests: DataFrame, main: DataFrame, facts: DataFrame,
-                           match_buckets: int = 16) -> DataFrame:
+def _pieces(run: Column) -> Column:
+    """All pieces of three characters of a text; a shorter text is one piece, also the empty one."""
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.length(run) - 2, F.lit(1))), lambda i: F.substring(run, i, F.lit(3)))
+
+
+def match_names(fragments: DataFrame, names: DataFrame) -> DataFrame:
+    """Rows of ``names(dataset, name, ...)`` with each ``company`` of ``fragments(dataset, company)`` that matches the name.
+
+    The rule is that of :func:`name_matches`.  A name must hold every piece of a
+    fragment's text between wildcards, so each fragment is compared only with the
+    names that hold its rarest piece.  A fragment of wildcards alone has the empty piece, which every name holds.
+    """
+    fragments = fragments.where("company IS NOT NULL").select("dataset", "company").distinct()
+    asked = fragments.select("dataset", "company", F.explode(
+        F.array_distinct(F.flatten(F.transform(F.split("company", "[%_]"), _pieces)))).alias("piece"))
+    name = F.col("name")
+    starts = F.sequence(F.lit(1), F.greatest(F.length(name), F.lit(1)))
+    held = F.array_distinct(F.flatten(F.transform(starts, lambda i: F.transform(
+        F.sequence(F.lit(0), F.lit(3)), lambda n: F.substring(name, i, n)))))
+    index = (names.where(name.isNotNull()).select("*", F.explode(held).alias("piece"))
+             .join(asked.select("dataset", "piece").distinct(), ["dataset", "piece"], "left_semi"))
+    holders = index.groupBy("dataset", "piece").agg(F.count(F.lit(1)).alias("holders"))
+    rarest = (asked.join(holders, ["dataset", "piece"], "left").groupBy("dataset", "company")
+              .agg(F.min(F.struct(F.coalesce("holders", F.lit(0)).alias("holders"), "piece")).alias("rarest"))
+              .where("rarest.holders > 0").select("dataset", "company", "rarest.piece"))
+    return rarest.join(index, ["dataset", "piece"]).where(name_matches(name, F.col("company"))).drop("piece")
+
+
+def answer_report_requests(requests: DataFrame, main: DataFrame, facts: DataFrame) -> DataFrame:
     """Answer every logged company question in one job.
 
     status per request: ``invalid`` (bad year, quarter, company or statement
     type), ``no_match``, ``ambiguous`` (several filings), ``empty`` (the filing
     has no items of that statement) or ``ok`` with one row per concept.
 
-    A LIKE test cannot use a hash key, so company matching compares each
-    dataset's distinct request fragments with its distinct company names.  To
-    keep a large dataset from meeting in one task, fragments are spread over
-    ``match_buckets`` buckets and the (distinct, per-dataset) names are copied
-    to each bucket.  The items are then totalled only for the requested filings.
+    Companies are found over pieces of their names (:func:`match_names`), and
+    items are totalled only for the requested filings.
     """
     raw_type = F.col("statement_type")
     lowered = F.lower(F.trim(raw_type))
@@ -181,16 +205,9 @@ def answer_report_requests(requests: DataFrame, main: DataFrame, facts: DataFram
         F.concat(F.col("fiscal_year").cast("string"), F.lit("q"), F.col("quarter").cast("string")).alias("dataset"),
         F.coalesce(valid, F.lit(False)).alias("valid"))
 
-    fragments = (req.where("valid").select("dataset", "company").distinct()
-                 .withColumn("bucket", F.pmod(F.xxhash64("company"), F.lit(match_buckets))))
-    names = (main.where(F.col("name").isNotNull()).groupBy("dataset", "name")
-             .agg(F.count(F.lit(1)).alias("n"), F.min("adsh").alias("adsh"))
-             .withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(match_buckets - 1)))))
-    f, n = fragments.alias("f"), names.alias("n")
-    pairs = f.join(n, (F.col("f.dataset") == F.col("n.dataset")) & (F.col("f.bucket") == F.col("n.bucket"))
-                   & name_matches(F.col("n.name"), F.col("f.company")), "inner")
-    matches = pairs.groupBy(F.col("f.dataset").alias("dataset"), F.col("f.company").alias("company")).agg(
-        F.sum("n.n").alias("filings"), F.min("n.adsh").alias("adsh"))
+    names = main.groupBy("dataset", "name").agg(F.count(F.lit(1)).alias("n"), F.min("adsh").alias("adsh"))
+    matches = match_names(req.where("valid"), names).groupBy("dataset", "company").agg(
+        F.sum("n").alias("filings"), F.min("adsh").alias("adsh"))
 
     resolved = req.join(matches, ["dataset", "company"], "left")
     status = (F.when(~F.col("valid"), "invalid")

@@ -72,3 +72,13 @@ def test_staging_types_columns_and_reports_failures(spark, scratch):
     assert dict(facts.dtypes)["ddate"] == "date" and facts.where("value is null").count() == 1
     failures = {(r["table_name"], r["check_name"]): r["failures"] for r in spark.read.parquet(f"{scratch}/staging_checks").collect()}
     assert {k: n for k, n in failures.items() if n} == {("num_facts", "line_no_unique"): 1, ("num_facts", "adsh_in_submissions"): 1}
+
+
+def test_fragments_match_names_as_like_does(spark):
+    names = ["ACME CORP", "BETA CORP", "Über AG", "a\\b inc", "AB", "", "50% OFF_LTD", None]
+    fragments = ["ACME", "corp", "CORP", "%CORP", "B_TA", "A%P", "_", "%", "", "AB", "B", "\\", "Ü", "E C", "RP%A", "OFF_L", "____________", None]
+    main = spark.createDataFrame([(d, n) for d in ("d", "e") for n in names if d == "d" or n != "AB"], "dataset string, name string")
+    asked = spark.createDataFrame([("d", f) for f in fragments * 2] + [("e", "AB")], "dataset string, company string")
+    got = sorted((r["dataset"], r["company"], r["name"]) for r in reports.match_names(asked, main).collect())
+    pairs = asked.distinct().join(main, "dataset").where(reports.name_matches(F.col("name"), F.col("company")))
+    assert got == sorted((r["dataset"], r["company"], r["name"]) for r in pairs.collect()) and len(got) > 30
