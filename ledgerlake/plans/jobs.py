@@ -131,10 +131,22 @@ def write_statement_tables(landing: DataFrame, out_root: str, datasets: list[str
     replace_partitions(main, f"{out_root}/main", ["dataset"], datasets, ["main_id"], present=landing.select("dataset"))
     replace_partitions(facts, f"{out_root}/facts", ["dataset", "statement"], datasets, ["item_id"], present=filled)
     stored_main, stored_facts = read_statement_tables(spark, out_root)
-    checks.check_summary(stored_main, stored_facts).write.mode("overwrite").parquet(f"{out_root}/check_summary")
+    update_check_summary(stored_main, stored_facts, out_root, datasets)
     return stored_facts
 
 
+def update_check_summary(main: DataFrame, facts: DataFrame, out_root: str, datasets: list[str]) -> None:
+    """Test the given datasets again and write all verdicts to ``check_summary/``.
+
+    Failures are kept per dataset in ``check_failures/``, so datasets that did not change are not read.
+    """
+    path, changed = f"{out_root}/check_failures", F.col("dataset").isin(datasets)
+    failures = cut_lineage(checks.dataset_failures(main.where(changed), facts.where(changed)))
+    replace_partitions(failures, path, ["dataset"], datasets, ["test_name"], present=failures.select("dataset"))
+    stored = main.sparkSession.read.schema("test_name string, failures long, dataset string").parquet(path)
+    checks.summarize_failures(stored).write.mode("overwrite").parquet(f"{out_root}/check_summary")
+
+
 def read_statement_tables(spark: SparkSession, out_root: str) -> tuple[DataFrame, DataFrame]:
     """Stored ``main`` and fact tables, with ``bs``, ``cf`` and ``ic`` registered as temp views."""
     main = spark.read.parquet(f"{out_root}/main").select(*MAIN_COLUMNS)

@@ -9,7 +9,7 @@ folder.  A file stream with a checkpoint hands each new set of files to
    the batch touches;
 2. rebuilds those datasets' landing rows, quarantine rows, ``main`` and fact
    partitions as a whole, so ids equal those of a batch build;
-3. runs the data checks.
+3. runs the data checks on those datasets.
 
 A replayed batch merges to the same state and rebuilds the same partitions,
 so a restart after a failure between the writes and the commit is harmless.
@@ -20,8 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.operators import checks, warehouse
-from ledgerlake.plans.jobs import read_statement_tables
+from ledgerlake.operators import warehouse
+from ledgerlake.plans.jobs import read_statement_tables, update_check_summary
 from ledgerlake.plans.store import replace_partitions
 from ledgerlake.schemas import LANDING_COLUMNS
 from ledgerlake.session import cut_lineage
@@ -85,7 +85,7 @@ def apply_export_batch(batch: DataFrame, out_root: str) -> list[str]:
     replace_partitions(warehouse.statement_facts(numbered), f"{out_root}/facts", ["dataset", "statement"], touched,
                        ["item_id"], present=filled)
     main, facts = read_statement_tables(spark, out_root)
-    checks.check_summary(main, facts).write.mode("overwrite").parquet(f"{out_root}/check_summary")
+    update_check_summary(main, facts, out_root, touched)
     return touched
 
 
