@@ -116,11 +116,25 @@ def find_secrets(docs: DataFrame, model: tuple, path: str = "source", least: flo
     return scored.where(F.col("score") >= least).select("doc_id", "finding.start", "finding.end", "finding.candidate", "score")
 
 
+def _masked(text: str | None, findings: list | None) -> str | None:
+    """``text`` with ``<secret>`` in place of the findings, sorted by start, that it really holds."""
+    at, kept = 0, []
+    for start, end, candidate in findings or []:
+        if text is None or text[start:end] != candidate:
+            continue
+        if start >= at:
+            kept += [text[at:start], "<secret>"]
+        at = max(at, end)
+    return "".join([*kept, text[at:]]) if kept else text
+
+
 def mask_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """``docs`` with the candidates of ``findings(doc_id, candidate)`` replaced by ``<secret>``; rows without an id stay as they are."""
-    mine = findings.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct(F.length("candidate").alias("n"), "candidate")), asc=False).alias("_secrets"))
+    """``docs`` with the places of ``findings(doc_id, start, end, candidate)`` replaced by ``<secret>``; overlapping ones become one.
+
+    Equal words elsewhere stay.  So do rows without an id, and texts that don't hold
+    the candidate at its place, such as another text under the same id.
+    """
+    mine = findings.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end", "candidate"))).alias("_secrets"))
     joined = pack(docs, "doc_id", "text").join(mine, "doc_id", "left")
-    # Longer ones first, as they may hold others; a short one is no part of a longer word.
-    quoted = lambda s: F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), F.replace(s["candidate"], F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Za-z0-9])"))
-    masked = F.aggregate("_secrets", F.col("text"), lambda text, s: F.regexp_replace(text, quoted(s), F.lit("<secret>")))
-    return unpack(joined.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(masked)), docs, "doc_id", "text")
+    masked = F.udf(_masked, "string", useArrow=True)
+    return unpack(joined.withColumn("text", masked("text", "_secrets")), docs, "doc_id", "text")
