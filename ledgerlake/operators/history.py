@@ -14,12 +14,10 @@ from ledgerlake.functions.numbers import integer_text, strip_blanks
 FIGURE_KEY = ["cik", "tag", "uom", "ddate", "qtrs"]
 
 
-def restatement_history(facts: DataFrame, submissions: DataFrame) -> DataFrame:
-    """Per company, concept, unit, date and duration: first and latest value, and how often it changed.
+def figure_histories(facts: DataFrame, submissions: DataFrame) -> DataFrame:
+    """:func:`restatement_history` with each figure's ``first_filing`` and ``last_filing``.
 
-    A filing counts once, with its first line for the figure; filings follow each
-    other by acceptance time.  ``changes`` counts filings that report another
-    value than the filing before.  Filings that a conversion rejects count too.
+    These structs of acceptance time, dataset and ``adsh`` compare in the order of the filings.
     """
     filings = (submissions.groupBy("dataset", "adsh").agg(F.min(F.struct("line_no", "cik", "accepted")).alias("s"))
                .select("dataset", "adsh", "s.cik", "s.accepted"))
@@ -30,8 +28,19 @@ def restatement_history(facts: DataFrame, submissions: DataFrame) -> DataFrame:
     before = F.lag("value").over(Window.partitionBy(*FIGURE_KEY).orderBy("accepted", "dataset", "adsh"))
     return (values.join(filings, ["dataset", "adsh"]).withColumn("before", before).groupBy(*FIGURE_KEY)
             .agg(F.min_by("value", order).alias("first_value"), F.max_by("value", order).alias("latest_value"),
-                 F.max(order)["adsh"].alias("latest_adsh"), F.count(F.lit(1)).alias("filings"),
-                 F.count_if(F.col("before") != F.col("value")).alias("changes")))
+                 F.count(F.lit(1)).alias("filings"), F.count_if(F.col("before") != F.col("value")).alias("changes"),
+                 F.min(order).alias("first_filing"), F.max(order).alias("last_filing")))
+
+
+def restatement_history(facts: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Per company, concept, unit, date and duration: first and latest value, and how often it changed.
+
+    A filing counts once, with its first line for the figure; filings follow each
+    other by acceptance time.  ``changes`` counts filings that report another
+    value than the filing before.  Filings that a conversion rejects count too.
+    """
+    return figure_histories(facts, submissions).select(
+        *FIGURE_KEY, "first_value", "latest_value", F.col("last_filing.adsh").alias("latest_adsh"), "filings", "changes")
 
 
 def standalone_quarters(history: DataFrame) -> DataFrame:

@@ -184,15 +184,11 @@ def match_names(fragments: DataFrame, names: DataFrame) -> DataFrame:
     return rarest.join(index, ["dataset", "piece"]).where(name_matches(name, F.col("company"))).drop("piece")
 
 
-def answer_report_requests(requests: DataFrame, main: DataFrame, facts: DataFrame) -> DataFrame:
-    """Answer every logged company question in one job.
-
-    status per request: ``invalid`` (bad year, quarter, company or statement
-    type), ``no_match``, ``ambiguous`` (several filings), ``empty`` (the filing
-    has no items of that statement) or ``ok`` with one row per concept.
+def resolve_requests(requests: DataFrame, main: DataFrame) -> DataFrame:
+    """Each request with its ``dataset``, ``kind`` of statement, the ``adsh`` it asks for and a ``status``.
 
-    Companies are found over pieces of their names (:func:`match_names`), and
-    items are totalled only for the requested filings.
+    ``status`` says why no single filing was found (``invalid``, ``no_match`` or
+    ``ambiguous``); it is NULL where one was.
     """
     raw_type = F.col("statement_type")
     lowered = F.lower(F.trim(raw_type))
@@ -213,8 +209,20 @@ def answer_report_requests(requests: DataFrame, main: DataFrame, facts: DataFram
     status = (F.when(~F.col("valid"), "invalid")
               .when(F.col("filings").isNull(), "no_match")
               .when(F.col("filings") > 1, "ambiguous"))
-    resolved = resolved.withColumn("status", status)
+    return resolved.withColumn("status", status)
 
+
+def answer_report_requests(requests: DataFrame, main: DataFrame, facts: DataFrame) -> DataFrame:
+    """Answer every logged company question in one job.
+
+    status per request: ``invalid`` (bad year, quarter, company or statement
+    type), ``no_match``, ``ambiguous`` (several filings), ``empty`` (the filing
+    has no items of that statement) or ``ok`` with one row per concept.
+
+    Companies are found over pieces of their names (:func:`match_names`), and
+    items are totalled only for the requested filings.
+    """
+    resolved = resolve_requests(requests, main)
     wanted = resolved.where(F.col("status").isNull()).select("dataset", "adsh", F.col("kind").alias("statement"))
     picked = facts.join(wanted.distinct(), ["dataset", "adsh", "statement"], "left_semi")
     totals = picked.groupBy("dataset", "adsh", "statement", "concept").agg(

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerlake.operators import checks, concepts, facts, filings, reports, warehouse
+from ledgerlake.operators import checks, concepts, facts, filings, reports, suggestions, warehouse
 from ledgerlake.options import DEFAULT, INCOME_PRESET, ConvertOptions
 from ledgerlake.plans.convert import convert
 from ledgerlake.sources import documents as docsrc
@@ -275,6 +275,12 @@ def answer_report_requests(spark: SparkSession, folder: str) -> DataFrame:
     return reports.answer_report_requests(read_table(spark, folder, "report_requests"), conv.headers, conv.items)
 
 
+def suggest_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Similar company names for every logged request that found no filing."""
+    headers = _conversion(spark, folder).headers
+    return suggestions.suggest_companies(read_table(spark, folder, "report_requests"), headers)
+
+
 def company_totals_all_datasets(spark: SparkSession, folder: str, fragment: str, statement: str) -> DataFrame:
     """One company's concept totals for a statement in every dataset."""
     conv = _conversion(spark, folder)

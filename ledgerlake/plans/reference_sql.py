@@ -210,7 +210,7 @@ SELECT f.dataset, f.statement, f.item_id, f.main_id, f.adsh, s.cik, m.symbol, m.
 FROM facts f JOIN main m ON m.dataset = f.dataset AND m.main_id = f.main_id
 LEFT JOIN sub_first s ON s.dataset = f.dataset AND s.adsh = f.adsh"""
 
-ANSWER_REPORT_REQUESTS = _BASE + """,
+_RESOLVED = _BASE + """,
 req AS (
   SELECT request_id, company, fiscal_year, quarter,
     CASE WHEN lower(trim(statement_type)) IN ('bs', 'cf', 'ic') THEN lower(trim(statement_type))
@@ -228,7 +228,9 @@ matched AS (
   WHERE r.valid GROUP BY r.request_id
 ),
 resolved AS (SELECT r.request_id, r.valid, r.kind, r.dataset, m.filings, m.adsh
-             FROM req_valid r LEFT JOIN matched m ON m.request_id = r.request_id),
+             FROM req_valid r LEFT JOIN matched m ON m.request_id = r.request_id)"""
+
+ANSWER_REPORT_REQUESTS = _RESOLVED + """,
 totals AS (SELECT dataset, adsh, statement, concept, CAST(sum(value) AS DOUBLE) AS total_value FROM items
            GROUP BY dataset, adsh, statement, concept)
 SELECT request_id, 'invalid' AS status, CAST(NULL AS VARCHAR) AS concept, CAST(NULL AS DOUBLE) AS total_value
@@ -240,6 +242,29 @@ SELECT r.request_id, CASE WHEN t.concept IS NULL THEN 'empty' ELSE 'ok' END, t.c
 FROM resolved r LEFT JOIN totals t ON t.dataset = r.dataset AND t.adsh = r.adsh AND t.statement = r.kind
 WHERE r.valid AND r.filings = 1"""
 
+# Every request is compared with every name.
+SUGGEST_COMPANIES = _RESOLVED + r""",
+asked AS (
+  SELECT r.request_id, lower(q.company) AS text FROM resolved r JOIN report_requests q USING (request_id)
+  WHERE r.valid AND r.filings = 0
+),
+named AS (SELECT name, lower(name) AS text, min(dataset) AS first_dataset, max(dataset) AS last_dataset
+          FROM headers WHERE name IS NOT NULL GROUP BY name),
+asked_pieces AS (
+  SELECT request_id, list_distinct(list_transform(range(1, len(t) - 1), lambda i: t[i:i + 2])) AS pieces
+  FROM (SELECT request_id, trim(regexp_replace(text, '\s+', ' ', 'g')) AS t FROM asked)
+),
+named_pieces AS (
+  SELECT name, first_dataset, last_dataset, list_distinct(list_transform(range(1, len(t) - 1), lambda i: t[i:i + 2])) AS held
+  FROM (SELECT *, trim(regexp_replace(text, '\s+', ' ', 'g')) AS t FROM named)
+),
+compared AS (
+  SELECT *, len(list_intersect(pieces, held)) AS shared FROM asked_pieces, named_pieces WHERE len(pieces) > 0
+)
+SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY shared DESC, len(held), name) AS INTEGER) AS rank,
+       name, shared / len(pieces) AS similarity, first_dataset, last_dataset
+FROM compared WHERE shared > 0 QUALIFY rank <= 5"""
+
 MIXED_UNIT_CONCEPTS = _BASE + """
 SELECT dataset, statement, concept, list_sort(list_distinct(list(unit) FILTER (WHERE unit IS NOT NULL))) AS units,
        count(*) FILTER (WHERE unit IS NULL) AS null_units, count(*) AS item_count
