@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from ledgerlake.llm.texts import SPACE, pack, stored, text_key
 
 BLOCK_WORDS = 200_000
+#: Log2 of the ranges in which one pass over a source's blocks is sorted.
+RANGE_BITS = 10
 #: Weights of the sources in code-point order, NULL last, repeating.
 WEIGHTS = (5, 2, 1)
 
@@ -125,6 +127,22 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     return nodes.select(F.col("first").alias("shard"), "quotas")
 
 
+def _in_order(visits: DataFrame) -> DataFrame:
+    """``visits`` with ``n``, their number in their source's order of ``pass`` and ``place``, and ``before``, the words of all earlier ones.
+
+    Ranges of places are added up first, so a large source's blocks are sorted in many tasks.
+    """
+    visits = visits.withColumn("range", F.shiftright("place", 64 - RANGE_BITS))
+    earlier = Window.partitionBy("source").orderBy("pass", "range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = visits.groupBy("source", "pass", "range").agg(F.sum("words").alias("w"), F.count(F.lit(1)).alias("c"))
+    starts = sums.select(F.col("source").alias("_of"), F.col("pass").alias("_pass"), F.col("range").alias("_range"),
+                         *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_start") for c in ("w", "c")])
+    joined = visits.join(starts, F.col("source").eqNullSafe(F.col("_of")) & (F.col("pass") == F.col("_pass")) & (F.col("range") == F.col("_range")))
+    order = Window.partitionBy("source", "pass", "range").orderBy("place", "block")
+    end = F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return joined.withColumns({"n": F.col("c_start") + F.row_number().over(order) - 1, "before": F.col("w_start") + end - F.col("words")})
+
+
 def plan_mix(sizes: DataFrame, weights: tuple = WEIGHTS, most: float = 3.0, shards: int = 16, seed: int = 7) -> MixPlan:
     """Plan the mix of ``sizes(source, size, spot)``, one row per document."""
     blocks = F.greatest(F.ceil(F.col("source_size") / BLOCK_WORDS), F.lit(1)).cast("long")
@@ -137,13 +155,10 @@ def plan_mix(sizes: DataFrame, weights: tuple = WEIGHTS, most: float = 3.0, shar
     totals = placed.where("size > 0").groupBy("source", "block", "passes", "target", "source_size").agg(F.sum("size").alias("words"))
 
     # Every pass visits all blocks in an order of its own; the last one ends at the target.
-    visits = totals.withColumn("pass", F.explode(F.sequence(F.lit(0).cast("long"), F.col("passes")))).withColumn(
-        "place", F.xxhash64(F.lit(seed), "source", "pass", "block"))
-    order = Window.partitionBy("source").orderBy("pass", "place", "block")
-    end = F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    visits = stored(visits.withColumn("n", F.row_number().over(order) - 1).withColumn("need", F.col("target") - end + F.col("words"))
-                    .where("need > 0").select("source", "block", "place", "n", "words", "need", (F.col("need") < F.col("words")).alias("partial")),
-                    "mix-visits")
+    visits = _in_order(stored(totals, "mix-blocks").withColumn("pass", F.explode(F.sequence(F.lit(0).cast("long"), F.col("passes"))))
+                       .withColumn("place", F.xxhash64(F.lit(seed), "source", "pass", "block")))
+    visits = stored(visits.withColumn("need", F.col("target") - F.col("before")).where("need > 0").select(
+        "source", "block", "place", "n", "words", "need", (F.col("need") < F.col("words")).alias("partial")), "mix-visits")
 
     # Documents of the block in which a target ends: in random order, each one that still fits.
     last = visits.where("partial").select("source", "block", "need")
