@@ -22,8 +22,8 @@ from pyspark.sql import types as T
 
 from ledgerlake.operators import warehouse
 from ledgerlake.plans.jobs import read_statement_tables, update_check_summary
-from ledgerlake.plans.store import replace_partitions
-from ledgerlake.schemas import LANDING_COLUMNS
+from ledgerlake.plans.store import read_stored, replace_partitions
+from ledgerlake.schemas import LANDING, LANDING_COLUMNS
 from ledgerlake.session import cut_lineage
 from ledgerlake.sources import documents as docsrc
 
@@ -71,7 +71,7 @@ def apply_export_batch(batch: DataFrame, out_root: str) -> list[str]:
     replace_partitions(quarantine, f"{out_root}/quarantine", ["dataset"], touched, ["path"],
                        present=quarantine.select("dataset"))
 
-    stored_landing = spark.read.parquet(f"{out_root}/landing").where(F.col("dataset").isin(touched))
+    stored_landing = read_stored(spark, f"{out_root}/landing", LANDING).where(F.col("dataset").isin(touched))
     numbered = warehouse.landing_with_offsets(
         stored_landing.select(*LANDING_COLUMNS).withColumnRenamed("secyear", "year")
         .withColumnRenamed("secquarter", "quarter").drop("id"))
