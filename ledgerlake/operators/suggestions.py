@@ -1,31 +1,29 @@
 """Company names suggested for requests that found no filing.
 
-Names are compared by their pieces of three characters.  A name that shares a
-given part of a request's pieces must hold one of its first ones when these are
-ordered from rare to common, so only names that hold those are compared.  The search starts
-with very similar names and goes on at lower levels for requests that still lack suggestions.
+Names are compared by their pieces of three characters.  Pieces such as those of "holdings inc" are in a large
+part of all names, so texts and names are compared in tiles (:mod:`ledgerlake.operators.overlaps`), each of which
+gives a text's most similar names there.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from ledgerlake.operators.overlaps import common_elements, compare_tiles
 from ledgerlake.operators.reports import resolve_requests
 from ledgerlake.session import cut_lineage
 
-#: Shares of a request's pieces searched for, one after the other; the last finds every shared piece.
-LEVELS = (0.7, 0.4, 0.0)
-
 
 def comparable(text: Column) -> Column:
     """Lower case, each run of white space one blank, none at the ends."""
     return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
 
 
-def pieces(text: Column) -> Column:
+def pieces(text: str) -> set[str]:
     """The distinct runs of three characters; none in a shorter text."""
-    starts = F.when(F.length(text) >= 3, F.sequence(F.lit(1), F.length(text) - 2)).otherwise(F.array().cast("array<int>"))
-    return F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, F.lit(3))))
+    return {text[i:i + 3] for i in range(len(text) - 2)}
 
 
 def similar_names(texts: DataFrame, names: DataFrame, most: int = 5) -> DataFrame:
@@ -34,30 +32,20 @@ def similar_names(texts: DataFrame, names: DataFrame, most: int = 5) -> DataFram
     Both sides are distinct and ``text`` is :func:`comparable`.  Similarity is the part of the text's pieces that
     the name has; ties go to the name with fewer pieces, then to the smaller name.
     """
-    held = cut_lineage(names.select("name", pieces(comparable(F.col("name"))).alias("held")))
-    index = held.select("name", "held", F.explode("held").alias("piece"))
-    spread = index.groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
-    asked = texts.select("text", F.explode(pieces(F.col("text"))).alias("piece")).join(spread, "piece", "left")
-    left = cut_lineage(asked.groupBy("text").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "piece"))).alias("p"))
-                       .select("text", F.col("p.piece").alias("pieces")))
-    shared = F.size(F.array_intersect("pieces", "held"))
-    order = Window.partitionBy("text").orderBy(F.desc("shared"), F.size("held"), "name")
-    found = None
-    for level in LEVELS:
-        need = F.greatest(F.ceil(F.size("pieces") * F.lit(level)), F.lit(1)).cast("int")
-        first = F.slice("pieces", F.lit(1), F.size("pieces") - need + 1)
-        near = left.select("text", "pieces", need.alias("need"), F.explode(first).alias("piece")).join(index, "piece")
-        # A pair meets at each of its shared first pieces; it is compared at the first of them only.
-        once = F.col("piece") == F.get(F.array_intersect("pieces", "held"), F.lit(0))
-        ranked = (near.where(once).withColumn("shared", shared).where("shared >= need")
-                  .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most))
-        best = cut_lineage(ranked.select("text", "rank", "name", (F.col("shared") / F.size("pieces")).alias("similarity")))
-        # Less similar names can't push out a full list; shorter lists are searched again at the next level.
-        full = best.where(F.col("rank") == most).select("text")
-        done = best if level == LEVELS[-1] else best.join(full, "text", "left_semi")
-        found = done if found is None else found.unionByName(done)
-        left = left.join(full, "text", "left_anti")
-    return found
+    def best(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        # In the order in which ties are settled: of equally similar names the first ones are wanted.
+        held = sorted((len(p), name, p) for name, p in zip(known["name"], map(pieces, known["comparable"])))
+        wanted, found = [pieces(text) for text in asked["text"]], []
+        for text, own, shared in zip(asked["text"], wanted, common_elements(wanted, (p for *_, p in held))):
+            order = shared * len(held) - np.arange(len(held))
+            top = np.argpartition(-order, most)[:most] if len(held) > most else range(len(held))
+            found += [(text, held[i][1], int(shared[i]), held[i][0], shared[i] / len(own)) for i in top if shared[i]]
+        return pd.DataFrame(found, columns=["text", "name", "shared", "held", "similarity"])
+
+    near = compare_tiles(texts.select("text").where("text IS NOT NULL"), names.select("name", comparable(F.col("name")).alias("comparable")),
+                         [], best, "text string, name string, shared int, held int, similarity double")
+    order = Window.partitionBy("text").orderBy(F.desc("shared"), "held", "name")
+    return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select("text", "rank", "name", "similarity")
 
 
 def suggest_companies(requests: DataFrame, headers: DataFrame, most: int = 5) -> DataFrame:
