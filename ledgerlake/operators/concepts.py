@@ -1,20 +1,18 @@
 """Companies' own concepts matched to standard ones by the words of their labels and definitions.
 
-A set-similarity search for the best match: words are ordered from rare to
-common, and two sets that share at least a given part of their words must share
-one of their first, rarest ones.  The search starts at a high similarity, where few
-first words have to be looked up, and goes on at lower ones for the concepts still without a match.
+Definitions share many frequent words, so a dataset's own and standard concepts are compared in tiles
+(:mod:`ledgerlake.operators.overlaps`), each of which gives a concept's best match there.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from ledgerlake.operators.overlaps import common_elements, compare_tiles
 from ledgerlake.session import cut_lineage
 
 CONCEPT = ["dataset", "tag", "version"]
-#: Similarities searched for, one after the other; the last finds every shared word.
-LEVELS = (0.8, 0.6, 0.4, 0.25, 0.15, 0.0)
 
 
 def concept_words(tag_docs: DataFrame) -> DataFrame:
@@ -24,28 +22,19 @@ def concept_words(tag_docs: DataFrame) -> DataFrame:
     return first.select(*CONCEPT, F.col("f.custom").alias("custom"), F.array_distinct(F.transform(runs, F.lower)).alias("words"))
 
 
-def _rare_first(concepts: DataFrame) -> DataFrame:
-    """``concepts`` with the words of each sorted by their number of concepts in the dataset."""
-    exploded = concepts.select(*CONCEPT, "custom", F.explode("words").alias("word"))
-    spread = exploded.groupBy("dataset", "word").agg(F.count(F.lit(1)).alias("n"))
-    ranked = exploded.join(spread, ["dataset", "word"]).groupBy(*CONCEPT, "custom")
-    return ranked.agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("w")).select(*CONCEPT, "custom", F.col("w.word").alias("words"))
-
-
-def _best(own: DataFrame, standard: DataFrame, least: float) -> DataFrame:
-    """The most similar standard concept of each own one, where it is at least ``least`` similar."""
-    first = F.slice("words", F.lit(1), (F.size("words") - F.greatest(F.ceil(F.size("words") * F.lit(least)), F.lit(1)) + 1).cast("int"))
-    left = own.select(*CONCEPT, "words", F.explode(first).alias("word"))
-    right = standard.select("dataset", F.col("tag").alias("standard_tag"), F.col("version").alias("standard_version"),
-                            F.col("words").alias("other"), F.explode(first).alias("word"))
-    near = (F.size("other") >= F.size("words") * F.lit(least)) & (F.size("words") >= F.size("other") * F.lit(least))
-    # A pair meets at each of its shared first words; it is compared at the first of them only.
-    once = F.col("word") == F.get(F.array_intersect("words", "other"), F.lit(0))
-    shared = F.size(F.array_intersect("words", "other"))
-    similarity = shared / (F.size("words") + F.size("other") - shared)
-    pairs = left.join(right, ["dataset", "word"]).where(near & once).withColumn("similarity", similarity).where(F.col("similarity") >= least)
-    best = F.min(F.struct((-F.col("similarity")).alias("order"), "standard_tag", "standard_version")).alias("b")
-    return pairs.groupBy(*CONCEPT).agg(best).select(*CONCEPT, "b.standard_tag", "b.standard_version", (-F.col("b.order")).alias("similarity"))
+def _best_matches(own: pd.DataFrame, standard: pd.DataFrame) -> pd.DataFrame:
+    """The most similar of the ``standard`` concepts for each own one that shares a word with any."""
+    # Of equally similar concepts the smallest tag and version is wanted; NULL comes first.
+    held = sorted(((tag is not None, tag or "", version is not None, version or "", tag, version, text.split(" "))
+                   for tag, version, text in zip(standard["tag"], standard["version"], standard["words"])), key=lambda h: h[:4])
+    sizes = pd.Series([len(h[-1]) for h in held], dtype=int).to_numpy()
+    words, found = [text.split(" ") for text in own["words"]], []
+    for concept, mine, shared in zip(own[CONCEPT].itertuples(index=False), words, common_elements(words, (h[-1] for h in held))):
+        similarity = shared / (sizes + len(mine) - shared)
+        best = int(similarity.argmax()) if len(held) else 0
+        if len(held) and shared[best]:
+            found.append((*concept, *held[best][4:6], similarity[best]))
+    return pd.DataFrame(found, columns=[*CONCEPT, "standard_tag", "standard_version", "similarity"])
 
 
 def match_custom_concepts(tag_docs: DataFrame) -> DataFrame:
@@ -54,11 +43,10 @@ def match_custom_concepts(tag_docs: DataFrame) -> DataFrame:
     Ties go to the smallest tag, then version.  Without any shared word the match is NULL and ``similarity`` 0.
     """
     concepts = cut_lineage(concept_words(tag_docs).where(F.col("custom").isin("0", "1")))
-    ranked = cut_lineage(_rare_first(concepts))
-    standard, left = ranked.where("custom = '0'"), ranked.where("custom = '1'")
-    found = None
-    for least in LEVELS:
-        matches = cut_lineage(_best(left, standard, least))
-        found = matches if found is None else found.unionByName(matches)
-        left = left.join(matches, CONCEPT, "left_anti")
-    return concepts.where("custom = '1'").select(*CONCEPT).join(found, CONCEPT, "left").fillna(0.0, ["similarity"])
+    worded = concepts.where(F.size("words") > 0).select(*CONCEPT, "custom", F.array_join("words", " ").alias("words"))
+    own, standard = (worded.where(F.col("custom") == c).drop("custom") for c in "10")
+    found = compare_tiles(own, standard, ["dataset"], _best_matches, "dataset string, tag string, version string, "
+                          "standard_tag string, standard_version string, similarity double")
+    best = F.min(F.struct((-F.col("similarity")).alias("order"), "standard_tag", "standard_version")).alias("b")
+    matches = found.groupBy(*CONCEPT).agg(best).select(*CONCEPT, "b.standard_tag", "b.standard_version", (-F.col("b.order")).alias("similarity"))
+    return concepts.where("custom = '1'").select(*CONCEPT).join(matches, CONCEPT, "left").fillna(0.0, ["similarity"])
