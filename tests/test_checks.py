@@ -57,3 +57,18 @@ def test_summary_tests_only_changed_datasets_again(spark, scratch):
     # "e" is mended; "d" is not tested again, so its stored failure stays.
     assert failures([("d", 1, "a", day), ("e", 1, "a", day)], ["e"]) == {"enddate_valid": 1}
     assert failures([("e", 1, "a", day)], ["d", "e"]) == {}
+
+
+def test_primary_keys_are_counted_in_one_pass_over_the_facts(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def read(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = [("d1", "bs", 1), ("d1", "bs", 1), ("d1", "cf", None), ("d1", "ic", 1), ("d2", "bs", 1)]
+    facts = spark.createDataFrame(rows, "dataset string, statement string, item_id long").mapInPandas(read, "dataset string, statement string, item_id long")
+    main = spark.createDataFrame([("d1", 1), ("d1", None)], "dataset string, main_id long")
+    assert {tuple(r) for r in checks.check_primary_keys(main, facts).collect()} == {("main", "d1", 0, 1), ("bs", "d1", 1, 0), ("cf", "d1", 0, 1)}
+    assert seen.value == len(rows)
