@@ -70,3 +70,12 @@ def test_serialized_documents_round_trip(spark):
     direct = warehouse.landing_from_documents(conv.documents)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, direct.collect()))
     assert documents.DOCUMENT_COLUMNS[0] == "dataset"
+
+
+def test_files_of_a_folder_are_parsed_without_shuffling_their_contents(spark):
+    files = spark.createDataFrame([("e/d/a.json", '{"year": 1}'), ("e/d/b.json", "{")], "path string, content string").withColumn(
+        "modified", F.current_timestamp())
+    single, latest = (docsrc.classify_documents(files, versions) for versions in (False, True))
+    assert "Exchange" not in single._jdf.queryExecution().executedPlan().toString()
+    rows = [{(r.path, r.reason, r.document and r.document.year) for r in df.collect()} for df in (single, latest)]
+    assert rows[0] == rows[1] == {("e/d/a.json", None, 1), ("e/d/b.json", "parse", None)}
