@@ -70,3 +70,10 @@ def test_no_digit_is_rounded_before_it_counts(spark):
         "v", whole_number(F.col("v")).alias("whole"), exact_number(F.col("v")).alias("exact")).collect()
     assert [r.whole for r in got] == [0, -7, 0, 9223372036854775807, 1234, -1, None, 0, 0, 0]
     assert got[2].exact == Decimal("0.0000")
+
+
+def test_whole_part_of_short_and_long_plain_numbers(spark):
+    expected = {"9" * 18: 10**18 - 1, "9" * 18 + ".99": 10**18 - 1, "-" + "9" * 18: 1 - 10**18, "9223372036854775807.5": 2**63 - 1, "9223372036854775808": None,
+                "-0.9": 0, "+7.": 7, "007": 7, "12.5\u2028": None, " 12.5\n": 12, "1.5e1": 15, "1.2.3": None, "": None}
+    values = spark.createDataFrame([(v,) for v in expected], "v string")
+    assert {r.v: r.whole for r in values.select("v", whole_number(F.col("v")).alias("whole")).collect()} == expected
