@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlake.session import checkpoint_dir
+from ledgerlake.session import stored as stored
 
 #: ASCII white space, the separators of words: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = r"[\x20\x09-\x0D]"
@@ -40,17 +39,6 @@ def map_texts(docs: DataFrame, added: str, start: Callable, text: str = "text")
     return base.mapInArrow(run, schema)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet in the shared checkpoint folder and read again.
-
-    Cuts the lineage, so a lost executor costs no recomputation of what came
-    before, and gives the optimizer real sizes for the joins that follow.
-    """
-    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_key(text: str = "text") -> F.Column:
     """A 64-bit key of a text; NULL counts as the empty text."""
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))

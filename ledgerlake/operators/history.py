@@ -14,22 +14,27 @@ from ledgerlake.functions.numbers import integer_text, strip_blanks
 FIGURE_KEY = ["cik", "tag", "uom", "ddate", "qtrs"]
 
 
-def figure_histories(facts: DataFrame, submissions: DataFrame) -> DataFrame:
-    """:func:`restatement_history` with each figure's ``first_filing`` and ``last_filing``.
+def reported_values(facts: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Each filing's value of every figure, from its first line for it, with ``cik``, ``dataset``, ``adsh`` and ``filing``.
 
-    These structs of acceptance time, dataset and ``adsh`` compare in the order of the filings.
+    ``filing`` numbers a company's filings by acceptance time, dataset and ``adsh``.
     """
+    order = Window.partitionBy("cik").orderBy("accepted", "dataset", "adsh")
     filings = (submissions.groupBy("dataset", "adsh").agg(F.min(F.struct("line_no", "cik", "accepted")).alias("s"))
-               .select("dataset", "adsh", "s.cik", "s.accepted"))
-    values = (facts.where("coreg IS NULL AND ddate IS NOT NULL AND qtrs IS NOT NULL AND value IS NOT NULL")
-              .groupBy("dataset", "adsh", "tag", "uom", "ddate", "qtrs").agg(F.min_by("value", "line_no").alias("value")))
-    # The grouping below needs no further shuffle: the window has spread the rows by the same key.
-    order = F.struct("accepted", "dataset", "adsh")
-    before = F.lag("value").over(Window.partitionBy(*FIGURE_KEY).orderBy("accepted", "dataset", "adsh"))
-    return (values.join(filings, ["dataset", "adsh"]).withColumn("before", before).groupBy(*FIGURE_KEY)
-            .agg(F.min_by("value", order).alias("first_value"), F.max_by("value", order).alias("latest_value"),
-                 F.count(F.lit(1)).alias("filings"), F.count_if(F.col("before") != F.col("value")).alias("changes"),
-                 F.min(order).alias("first_filing"), F.max(order).alias("last_filing")))
+               .select("dataset", "adsh", "s.cik", "s.accepted").withColumn("filing", F.row_number().over(order)).drop("accepted"))
+    # Joining first spreads the facts by filing, so that the grouping needs no further shuffle.
+    return (facts.where("coreg IS NULL AND ddate IS NOT NULL AND qtrs IS NOT NULL AND value IS NOT NULL")
+            .join(filings, ["dataset", "adsh"])
+            .groupBy("dataset", "adsh", "cik", "filing", "tag", "uom", "ddate", "qtrs").agg(F.min_by("value", "line_no").alias("value")))
+
+
+def figure_histories(facts: DataFrame, submissions: DataFrame) -> DataFrame:
+    """First and latest value of each figure, with the numbers of its ``first_filing`` and ``last_filing`` within the company."""
+    # Grouping before the shuffle would hardly merge rows, since a filing has a figure once, but widen them.
+    # All concepts of a date stay together, so comparing them needs no further shuffle.
+    return (reported_values(facts, submissions).drop("dataset", "adsh").repartition("cik", "uom", "ddate", "qtrs").groupBy(*FIGURE_KEY)
+            .agg(F.min_by("value", "filing").alias("first_value"), F.max_by("value", "filing").alias("latest_value"),
+                 F.min("filing").alias("first_filing"), F.max("filing").alias("last_filing")))
 
 
 def restatement_history(facts: DataFrame, submissions: DataFrame) -> DataFrame:
@@ -39,8 +44,12 @@ def restatement_history(facts: DataFrame, submissions: DataFrame) -> DataFrame:
     other by acceptance time.  ``changes`` counts filings that report another
     value than the filing before.  Filings that a conversion rejects count too.
     """
-    return figure_histories(facts, submissions).select(
-        *FIGURE_KEY, "first_value", "latest_value", F.col("last_filing.adsh").alias("latest_adsh"), "filings", "changes")
+    # The grouping below needs no further shuffle: the window has spread the rows by the same key.
+    before = F.lag("value").over(Window.partitionBy(*FIGURE_KEY).orderBy("filing"))
+    return (reported_values(facts, submissions).withColumn("before", before).groupBy(*FIGURE_KEY)
+            .agg(F.min_by("value", "filing").alias("first_value"), F.max_by("value", "filing").alias("latest_value"),
+                 F.max_by("adsh", "filing").alias("latest_adsh"), F.count(F.lit(1)).alias("filings"),
+                 F.count_if(F.col("before") != F.col("value")).alias("changes")))
 
 
 def standalone_quarters(history: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ledgerlake.functions.dates import parse_compact_date_exact
 from ledgerlake.operators.history import FIGURE_KEY
-from ledgerlake.session import cut_lineage
+from ledgerlake.session import cut_lineage, stored
 
 #: Forms that report a quarter or a year, and their amendments.
 PERIODIC_FORMS = ("10-Q", "10-K", "10-Q/A", "10-K/A")
@@ -66,14 +66,24 @@ def concept_successors(figures: DataFrame) -> DataFrame:
     duration after the company's last filing with the old concept.  The successor with the most such
     figures wins, then the smallest name.
     """
-    figures = cut_lineage(figures.select(*FIGURE_KEY, "first_value", "latest_value", "first_filing", "last_filing"))
-    given_up = figures.groupBy("cik", "tag").agg(F.max("last_filing").alias("last_use"))
+    # A figure ends with its latest value and starts with its first one; mostly both are the same.
+    def use(amount: str, end: Column, start: Column) -> Column:
+        return F.struct(F.col(amount).alias("amount"), end.cast("int").alias("end"), start.cast("int").alias("start"))
+
+    last, first, never = F.col("last_filing"), F.col("first_filing"), F.lit(None)
+    uses = F.when(F.col("first_value") == F.col("latest_value"), F.array(use("first_value", last, first))).otherwise(
+        F.array(use("latest_value", last, never), use("first_value", never, first)))
     same = ["cik", "uom", "ddate", "qtrs", "amount"]
-    old = figures.where("latest_value <> 0").withColumn("amount", F.col("latest_value")).join(given_up, ["cik", "tag"])
-    new = figures.withColumn("amount", F.col("first_value"))
-    moved = (old.select(*same, F.col("tag").alias("old_tag"), "last_use")
-             .join(new.select(*same, F.col("tag").alias("new_tag"), "first_filing"), same)
-             .where("first_filing > last_use"))
+    amounts = Window.partitionBy(*same)
+    # Few amounts start again after they ended; of all others only the concept's use is stored.
+    again = (F.col("amount") != 0) & (F.min("end").over(amounts) < F.max("start").over(amounts))
+    used = stored(figures.select("cik", "tag", "uom", "ddate", "qtrs", F.inline(uses)).withColumn("again", again)
+                  .select("cik", "tag", "end", F.when(F.col("again"), F.struct(*same[1:], "start")).alias("figure")), "figures")
+    given_up = used.groupBy("cik", F.col("tag").alias("old_tag")).agg(F.max("end").alias("last_use"))
+    paired = used.where("figure IS NOT NULL").select("cik", "tag", "end", "figure.*")
+    old = paired.where("end IS NOT NULL").withColumnRenamed("tag", "old_tag").drop("start").join(given_up, ["cik", "old_tag"])
+    new = paired.where("start IS NOT NULL").withColumnRenamed("tag", "new_tag").drop("end")
+    moved = old.join(new, same).where("start > last_use")
     counted = moved.groupBy("cik", "old_tag", "new_tag").agg(F.count(F.lit(1)).alias("matches"))
     best = F.min(F.struct((-F.col("matches")).alias("order"), "new_tag")).alias("b")
     links = counted.groupBy("cik", "old_tag").agg(best).select(
