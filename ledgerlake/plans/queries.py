@@ -23,14 +23,16 @@ def _conversion(spark: SparkSession, folder: str, options: ConvertOptions = DEFA
     return convert(read_raw_tables(spark, folder), options, dataset)
 
 
-def statement_tables(spark: SparkSession, folder: str, dataset: str | None = None) -> tuple[DataFrame, DataFrame]:
+def statement_tables(spark: SparkSession, folder: str, dataset: str | None = None,
+                     fields: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """``(main, facts)`` built from the raw tables of every dataset, or of one.
 
     Ids are numbered within a dataset, so restricting the inputs to one dataset
-    before numbering gives that dataset's rows unchanged.
+    before numbering gives that dataset's rows unchanged.  ``fields`` limits the
+    facts to these fields of their items, which are then computed only once.
     """
     conv = _conversion(spark, folder, dataset=dataset)
-    return warehouse.statement_tables_from_items(conv.items, conv.headers)
+    return warehouse.statement_tables_from_items(conv.items, conv.headers, fields)
 
 
 # Conversion steps -----------------------------------------------------------
@@ -305,7 +307,7 @@ def denormalized_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Statement items with company, ticker, filing date and fiscal year."""
     raw = read_raw_tables(spark, folder)
     conv = convert(raw)
-    main, fact_table = warehouse.statement_tables_from_items(conv.items, conv.headers)
+    main, fact_table = warehouse.statement_tables_from_items(conv.items, conv.headers, ["concept", "unit", "value"])
     return reports.denormalized_facts(fact_table, main, filings.first_submission_lines(raw.submissions))
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from ledgerlake.operators import reports
-from ledgerlake.plans import jobs
+from ledgerlake.plans import jobs, queries
 from ledgerlake.plans.convert import convert
 from ledgerlake.sources.tables import read_raw_tables, read_table
 from tests.conftest import data_dir
@@ -50,3 +50,7 @@ def test_fact_scan_reads_only_needed_columns(spark):
     plan = _plan(conv.items)
     num_scan = [line for line in plan.split("\n") if "num_facts" in line and "ReadSchema" in line]
     assert num_scan and all("footnote" not in line and "coreg" not in line for line in num_scan)
+
+
+def test_wide_facts_read_the_raw_facts_once(spark):
+    assert "num_facts" not in _plan(queries.denormalized_facts(spark, data_dir("sf0.001")))
