@@ -206,7 +206,7 @@ def check_summary_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_relationship(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Balance-sheet and cash-flow items whose filing id is not in main."""
-    main, fact_table = statement_tables(spark, folder)
+    main, fact_table = statement_tables(spark, folder, fields=[])
     child = fact_table.where(F.col("statement").isin("bs", "cf"))
     return checks.check_relationship(child, main, strict=strict)
 
@@ -218,7 +218,7 @@ def check_relationship_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Duplicated and NULL key counts of main, bs and cf per dataset."""
-    main, fact_table = statement_tables(spark, folder)
+    main, fact_table = statement_tables(spark, folder, fields=[])
     return checks.check_primary_keys(main, fact_table)
 
 

@@ -52,5 +52,6 @@ def test_fact_scan_reads_only_needed_columns(spark):
     assert num_scan and all("footnote" not in line and "coreg" not in line for line in num_scan)
 
 
-def test_wide_facts_read_the_raw_facts_once(spark):
-    assert "num_facts" not in _plan(queries.denormalized_facts(spark, data_dir("sf0.001")))
+@pytest.mark.parametrize("query", [queries.denormalized_facts, queries.check_relationship_strict])
+def test_raw_facts_are_read_once(spark, query):
+    assert "num_facts" not in _plan(query(spark, data_dir("sf0.001")))
