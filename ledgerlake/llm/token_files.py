@@ -9,8 +9,10 @@ reader here decompresses only the documents asked for and verifies each one.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
+from string import punctuation
 
 from pyspark.sql import DataFrame, Window, functions as F
 
@@ -20,46 +22,93 @@ from ledgerlake.sources.files import open_store, qualified
 INDEX_MAGIC, SEEK_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 CHECKSUMS = 0x80  # flag in the seek table's footer
 MANIFEST = "part int, path string, documents long, tokens long"
-#: Words whose ids a Python worker remembers before it starts afresh.
-CACHED_WORDS = 800_000
+#: Words whose ids a Python worker gathers before it forgets those not met since it last did so.
+CACHED_WORDS = 400_000
+#: Signs at a word's end that are encoded apart from it.  An apostrophe may belong to a contraction.
+MARKS = punctuation.replace("'", "")
+#: The letters of most words in Latin script.
+LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+
+
+def light_tokenizer(tokenizer):
+    """A tokenizer for single words of ``LETTERS``, and whether these must be in lower case.
+
+    Preparing such words takes longer than encoding them.  Where ``tokenizer`` changes
+    at most their case and never splits them, these steps are left out.
+    """
+    from tokenizers import Tokenizer
+
+    normal = tokenizer.normalizer.normalize_str(LETTERS) if tokenizer.normalizer else LETTERS
+    settings = json.loads(tokenizer.to_str())
+    steps = settings["pre_tokenizer"] or {}
+    steps = [step for step in steps.get("pretokenizers", [steps]) if step.get("type", "Split") != "Split"]
+    settings |= {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": steps}}
+    light = Tokenizer.from_str(json.dumps(settings))
+    pieces = [t.pre_tokenizer.pre_tokenize_str(normal) if t.pre_tokenizer else [(normal, (0, len(normal)))] for t in (tokenizer, light)]
+    if normal not in (LETTERS, LETTERS.lower()) or len(pieces[0]) != 1 or pieces[0] != pieces[1]:
+        return tokenizer, False
+    return light, normal != LETTERS
 
 
 def word_encoder(tokenizer_json: str, by_word: bool):
-    """A function from texts to their ids as bytes; NULL counts as the empty text.
+    """A function from an Arrow array of texts to their ids as bytes; NULL counts as the empty text.
 
-    ``by_word`` encodes every distinct word once.  That is exact for tokenizers
-    that drop white space and part letters from commas and full stops; for
-    others the whole text is encoded.
+    ``by_word`` encodes distinct words instead of texts.  That is exact for tokenizers
+    that drop white space and part letters from punctuation; for others the whole
+    text is encoded.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
     from struct import pack
 
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
     from tokenizers import Tokenizer
 
-    tokenizer, known = Tokenizer.from_str(tokenizer_json), {}
-    folds_case = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("AZ") == "az"
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+
+    def ids(texts, by=tokenizer):
+        return [pack(f"<{len(e.ids)}I", *e.ids) for e in by.encode_batch_fast(texts, add_special_tokens=False)]
+
+    if not by_word:
+        return lambda texts: ids(texts.fill_null("").to_pylist())
 
-    def ids(texts):
-        return [pack(f"<{len(e.ids)}I", *e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    light, folds_case = light_tokenizer(tokenizer)
+    known, older = {}, {}
 
     def plain(word):
-        """The word without commas and full stops at its end, and these."""
-        stem = word.rstrip(b",.")
-        if not stem[-1:].isalpha() or b"<" in word:
-            return word, b""
+        return word.isalpha() and (word.isascii() or max(word) <= "\xff")
+
+    def learn(words):
+        latin, others = [], []
+        for word in words.difference(known):
+            if word in older:
+                known[word] = older[word]
+            else:
+                (latin if plain(word) else others).append(word)
+        known.update(zip(latin, ids(latin, light)))
+        known.update(zip(others, ids(others)))
+
+    def parted(word):
+        """The word without the signs at its end, and these."""
+        stem = word.rstrip(MARKS)
+        if not plain(stem):
+            return word, ""
         return stem.lower() if folds_case else stem, word[len(stem):]
 
     def encode(texts):
-        if not by_word:
-            return ids([t or "" for t in texts])
-        words = [(t or "").encode("utf-8").split() for t in texts]
+        nonlocal known, older
         if len(known) > CACHED_WORDS:
-            known.clear()
-        new = {w: plain(w) for w in set().union(*words).difference(known)}
-        parts = list({p for pair in new.values() for p in pair}.difference(known))
-        known.update(zip(parts, ids([p.decode("utf-8") for p in parts])))
-        known.update({w: known[stem] + known[end] for w, (stem, end) in new.items()})
-        return [b"".join(map(known.__getitem__, ws)) for ws in words]
+            known, older = {}, known
+        words = pc.ascii_split_whitespace(texts.fill_null(""))
+        coded = words.flatten().dictionary_encode()
+        parts = [parted(word) for word in coded.dictionary.to_numpy(zero_copy_only=False).tolist()]
+        learn({part for pair in parts for part in pair})
+        data = pa.array([known[stem] + known[end] if end else known[stem] for stem, end in parts], pa.large_binary()).take(coded.indices)
+        sizes = np.concatenate(([0], np.cumsum(pc.binary_length(data).to_numpy())))
+        ends = sizes[np.concatenate(([0], np.cumsum(pc.list_value_length(words).to_numpy())))].tolist()
+        joined = memoryview(data.buffers()[2] or b"")
+        return [bytes(joined[start:end]) for start, end in zip(ends, ends[1:])]
 
     return encode
 
@@ -100,8 +149,8 @@ def write_token_files(docs: DataFrame, root: str, tokenizer: str, end_id: int =
             for batch in batches:
                 texts = batch.column(1)
                 doc_ids += batch.column(0).to_pylist()
-                for at in range(0, batch.num_rows, 500):
-                    for data in encode(texts.slice(at, 500).to_pylist()):
+                for at in range(0, batch.num_rows, 1000):
+                    for data in encode(texts.slice(at, 1000)):
                         data += end
                         frame = compressor.compress(data)
                         out.write(frame)
