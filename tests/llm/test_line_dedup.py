@@ -1,9 +1,12 @@
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import line_dedup
+from ledgerlake.session import checkpoint_dir
 
 
 def distance(a, b):
@@ -68,3 +71,20 @@ def test_later_copies_go_and_all_else_stays(make_docs):
 def test_short_lines_repeat_only_when_equal(make_docs):
     docs = make_docs([(1, "Home\n \t\n\n今日は晴れです。\nRoom 1"), (2, "Home\n \t\n\n今日は晴れです。\nRoom 2"), (3, "Hose\nRoom 2")])
     assert {r["doc_id"]: r["repeated"] for r in line_dedup.repeated_lines(docs).collect()} == {2: [0, 3], 3: [1]}
+
+
+def test_texts_of_unlike_lines_are_not_stored(spark, make_docs):
+    rnd = random.Random(15)
+    text = lambda: "".join(rnd.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(3000))
+    docs = make_docs([(i, f"{text()}\n{text()}\nA line that all of the pages have.") for i in range(100)])
+    folder = Path(urlparse(checkpoint_dir(spark)).path)
+    size = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    before = size()
+    assert {r["doc_id"]: r["repeated"] for r in line_dedup.repeated_lines(docs).collect()} == {i: [2] for i in range(1, 100)}
+    assert size() - before < 100_000
+
+
+def test_lines_with_many_copies_link_to_close_ones(make_docs):
+    copies = line_dedup.COPIES + 5
+    docs = make_docs([(0, "A line of boilerplate under each page!"), *((i, "A line of boilerplate under each page.") for i in range(1, copies))])
+    assert {r["doc_id"]: r["repeated"] for r in line_dedup.repeated_lines(docs).collect()} == {i: [0] for i in range(1, copies)}
